@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.plans import hashtags, quality, trends, users
+from postlens.plans import dumps, hashtags, quality, tables, trends, users
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -54,4 +54,18 @@ JOBS: dict[str, Job] = {
     "language_top_countries": quality.language_top_countries,
     "language_top_places": quality.language_top_places,
     "late_row_report": quality.late_row_report,
+    # tables
+    "csv_table_export": tables.csv_table_export,
+    "exact_duplicate_removal": tables.exact_duplicate_removal,
+    "tweet_latest_version": tables.tweet_latest_version,
+    "row_id_assignment": tables.row_id_assignment,
+    "listed_days_load": tables.listed_days_load,
+    "posts_typed_load": tables.posts_typed_load,
+    "registered_text_functions": tables.registered_text_functions,
+    # dump files
+    "dump_file_ingest": dumps.dump_file_ingest,
+    "dump_file_report": dumps.dump_file_report,
+    "dump_header_validation": dumps.dump_header_validation,
+    "dump_line_split_read": dumps.dump_line_split_read,
+    "tweet_upsert_merge": dumps.tweet_upsert_merge,
 }
