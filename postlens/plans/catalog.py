@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.plans import dumps, hashtags, quality, tables, trends, users
+from postlens.plans import approx, dumps, hashtags, quality, tables, topics, trends, users
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -68,4 +68,21 @@ JOBS: dict[str, Job] = {
     "dump_header_validation": dumps.dump_header_validation,
     "dump_line_split_read": dumps.dump_line_split_read,
     "tweet_upsert_merge": dumps.tweet_upsert_merge,
+    # topics
+    "content_tokens": topics.content_tokens,
+    "vocabulary": topics.vocabulary,
+    "vocabulary_size": topics.vocabulary_size,
+    "vocabulary_per_country": topics.vocabulary_per_country,
+    "term_counts": topics.term_counts,
+    "topics_online_sweep": topics.topics_online_sweep,
+    "topics_em_sweep": topics.topics_em_sweep,
+    "topic_terms_table": topics.topic_terms_table,
+    "topics_by_country": topics.topics_by_country,
+    "topic_document_mix": topics.topic_document_mix,
+    # approximate
+    "approx_distinct_users_per_day": approx.approx_distinct_users_per_day,
+    "approx_vocabulary_size": approx.approx_vocabulary_size,
+    "approx_top_hashtags": approx.approx_top_hashtags,
+    "approx_follower_quantiles": approx.approx_follower_quantiles,
+    "approx_hashtag_distinct_per_country": approx.approx_hashtag_distinct_per_country,
 }
