@@ -1,0 +1,22 @@
+"""Structured Streaming jobs: dump ingest and running aggregates."""
+
+from postlens.streaming.jobs import (
+    read_ingested_posts,
+    start_daily_volume,
+    start_dump_ingest,
+    start_hashtag_counts,
+    start_trend_by_country,
+    start_user_stats,
+)
+from postlens.streaming.sinks import KeyedTable, overwrite_partitions
+
+__all__ = [
+    "KeyedTable",
+    "overwrite_partitions",
+    "read_ingested_posts",
+    "start_daily_volume",
+    "start_dump_ingest",
+    "start_hashtag_counts",
+    "start_trend_by_country",
+    "start_user_stats",
+]
