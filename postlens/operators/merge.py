@@ -44,10 +44,12 @@ def winners(rows: DataFrame) -> DataFrame:
 class KeyedPostTable:
     """Merge target keyed by ``status_id``, stored under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.buckets = buckets
+        # One bucket per shuffle partition by default, so the layout grows
+        # with the parallelism the session is sized for.
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("status_id"), F.lit(self.buckets)).cast("int")

@@ -7,7 +7,7 @@ lines before it, i.e. on a per-file prefix sum of quote counts.
 
 That prefix sum is computed in two levels so that no task ever holds a whole
 file: a window inside fixed-size blocks of lines (bounded), plus a running
-total over the per-block sums (one row per block).  Records are then
+total over the per-block sums (one row per block, checkpointed).  Records are then
 assembled by grouping lines on ``(file, first line)``; a record's group is
 bounded by ``max_record_lines``.
 """
@@ -93,20 +93,50 @@ def _quotes(col: Column) -> Column:
     return F.length(col) - F.length(F.regexp_replace(col, '"', ""))
 
 
-def _exclusive_prefix(df: DataFrame, value: str, out: str, fn=F.sum, block_lines: int = 8192) -> DataFrame:
-    """Per-file running aggregate of ``value`` over the lines before each line
-    (``fn`` over lines with a smaller ``line_no``), in two bounded levels."""
-    inner = Window.partitionBy("file_name", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    with_inner = df.withColumn("_inner", fn(value).over(inner))
+def _inner(upper: int):
+    """Lines of the same block up to ``upper`` rows from the current one."""
+    return Window.partitionBy("file_name", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, upper)
+
+
+def _blocks_before():
+    return Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _block_offsets(df: DataFrame, value: str, fn, out: str) -> DataFrame:
+    """Per file and block: ``fn`` (sum or max) of ``value`` over all earlier
+    blocks of the file.  One row per block."""
     per_block = df.groupBy("file_name", "_block").agg(fn(value).alias("_bval"))
-    outer = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select("file_name", "_block", fn("_bval").over(outer).alias("_outer"))
-    joined = with_inner.join(offsets, ["file_name", "_block"], "left")
-    if fn is F.sum:
-        combined = F.coalesce(F.col("_outer"), F.lit(0)) + F.coalesce(F.col("_inner"), F.lit(0))
-    else:
-        combined = F.greatest(F.col("_outer"), F.col("_inner"))
-    return joined.withColumn(out, combined).drop("_inner", "_outer")
+    return per_block.select("file_name", "_block", fn("_bval").over(_blocks_before()).alias(out))
+
+
+def _quote_state(df: DataFrame, quote_offsets: DataFrame) -> DataFrame:
+    """Add ``_start_line``: the line number when the quotes before the line
+    (earlier blocks plus earlier lines of its block) are balanced."""
+    before = F.coalesce(F.col("_qoff"), F.lit(0)) + F.coalesce(F.sum("_q").over(_inner(-1)), F.lit(0))
+    joined = df.join(quote_offsets, ["file_name", "_block"], "left")
+    return joined.withColumn("_start_line", F.when(before % 2 == 0, F.col("line_no"))).drop("_qoff")
+
+
+def record_starts(cleaned: DataFrame, block_lines: int = 8192) -> tuple[DataFrame, DataFrame]:
+    """Per-block offsets for the two running totals of the record split:
+    quotes in earlier blocks (``_qoff``) and the last record start in earlier
+    blocks (``_soff``).  Computed from a checkpointed narrow copy of the lines
+    (file, line, block, quote count), so the text is read once for them."""
+    narrow = (
+        cleaned.where(F.col("line_no") > 1)
+        .select(
+            "file_name",
+            "line_no",
+            _quotes(F.col("text")).alias("_q"),
+            F.floor(F.col("line_no") / block_lines).alias("_block"),
+        )
+        .repartition("file_name", "_block")
+        .checkpoint()
+    )
+    quote_offsets = _block_offsets(narrow, "_q", F.sum, "_qoff").checkpoint()
+    starts = _quote_state(narrow, quote_offsets)
+    start_offsets = _block_offsets(starts, "_start_line", F.max, "_soff").checkpoint()
+    return quote_offsets, start_offsets
 
 
 def assemble_records(
@@ -119,25 +149,24 @@ def assemble_records(
     Only the first ``max_record_lines`` lines of a record are joined into
     ``raw_text``; a longer record (a quote that never closes) is reported
     with ``n_lines`` above the limit.
+
+    A line starts a record when the quotes before it in its file are
+    balanced; a line belongs to the last start at or before it.  Both are
+    running totals over the file, computed as a window inside blocks of
+    ``block_lines`` lines plus per-block offsets (one row per block).  The
+    text is shuffled once by block and once more to gather each record.
     """
+    quote_offsets, start_offsets = record_starts(cleaned, block_lines)
     body = cleaned.where(F.col("line_no") > 1).select(
         "file_name",
         "line_no",
         "text",
         _quotes(F.col("text")).alias("_q"),
         F.floor(F.col("line_no") / block_lines).alias("_block"),
-    )
-    with_state = _exclusive_prefix(body, "_q", "_q_before", F.sum, block_lines)
-    starts = with_state.withColumn(
-        "_start_line", F.when(F.col("_q_before") % 2 == 0, F.col("line_no"))
-    )
-    inner = Window.partitionBy("file_name", "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    last_start = starts.withColumn("_inner_start", F.max("_start_line").over(inner))
-    block_starts = starts.groupBy("file_name", "_block").agg(F.max("_start_line").alias("_bstart"))
-    outer = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = block_starts.select("file_name", "_block", F.max("_bstart").over(outer).alias("_carry"))
-    lines = last_start.join(carried, ["file_name", "_block"], "left").withColumn(
-        "first_line", F.coalesce(F.col("_inner_start"), F.col("_carry"))
+    ).repartition("file_name", "_block")
+    starts = _quote_state(body, quote_offsets)
+    lines = starts.join(start_offsets, ["file_name", "_block"], "left").withColumn(
+        "first_line", F.coalesce(F.max("_start_line").over(_inner(0)), F.col("_soff"))
     )
     within = F.col("line_no") - F.col("first_line") < max_record_lines
     grouped = lines.groupBy("file_name", "first_line").agg(
