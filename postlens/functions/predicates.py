@@ -1,7 +1,10 @@
 """Row predicates used to filter and audit post rows.
 
-All comparisons are case-sensitive.  A predicate over a NULL value is false,
-so every function here returns a non-NULL boolean.
+All comparisons are case-sensitive.  A predicate over a NULL value is not
+true: ``where`` drops the row and ``count_if`` does not count it.  The
+predicates are plain comparisons, so simple ones (equality, prefix) reach the
+Parquet scan as pushed filters; wrap one in :func:`is_true` before negating
+it.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ TIMESTAMP_SHAPE = "%-%-%T%:%:%Z"
 CLIENT_MARKER = "Twitter"
 
 
-def _true(cond: Column) -> Column:
+def is_true(cond: Column) -> Column:
+    """``cond`` with NULL read as false, safe to negate."""
     return F.coalesce(cond, F.lit(False))
 
 
@@ -31,12 +35,12 @@ def well_formed(*columns: str) -> Column:
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).like(TIMESTAMP_SHAPE)
-    return _true(cond)
+    return cond
 
 
 def in_year(col: str = "created_at", year: int = 2020) -> Column:
     """The timestamp text starts with '<year>-'."""
-    return _true(F.col(col).startswith(f"{year}-"))
+    return F.col(col).startswith(f"{year}-")
 
 
 def has_valid_day(col: str = "created_at") -> Column:
@@ -45,11 +49,11 @@ def has_valid_day(col: str = "created_at") -> Column:
 
 
 def equals(col: str, value: str) -> Column:
-    return _true(F.col(col) == F.lit(value))
+    return F.col(col) == F.lit(value)
 
 
 def in_values(col: str, values: Iterable[str]) -> Column:
-    return _true(F.col(col).isin(list(values)))
+    return F.col(col).isin(list(values))
 
 
 def has_text(col: str = "text") -> Column:
@@ -57,16 +61,16 @@ def has_text(col: str = "text") -> Column:
 
 
 def ends_with(col: str, suffix: str) -> Column:
-    return _true(F.col(col).endswith(suffix))
+    return F.col(col).endswith(suffix)
 
 
 def starts_with(col: str, prefix: str) -> Column:
-    return _true(F.col(col).startswith(prefix))
+    return F.col(col).startswith(prefix)
 
 
 def code_equals(col: str, number: int) -> Column:
     """The column, read as a lenient integer, equals ``number``."""
-    return _true(lenient_int(F.col(col)) == F.lit(number))
+    return lenient_int(F.col(col)) == F.lit(number)
 
 
 def shifted_user() -> Column:
@@ -76,7 +80,7 @@ def shifted_user() -> Column:
 
 def shifted_source(year_prefix: str = "20") -> Column:
     """A client name in ``source`` while ``created_at`` lacks the year prefix."""
-    return _true(
+    return (
         F.col("source").startswith(CLIENT_MARKER)
         & F.col("created_at").isNotNull()
         & ~F.col("created_at").startswith(year_prefix)
@@ -85,7 +89,7 @@ def shifted_source(year_prefix: str = "20") -> Column:
 
 def shifted_retweet(year: int = 2020) -> Column:
     """A client name in ``is_retweet`` while ``created_at`` is not of ``year``."""
-    return _true(
+    return (
         F.col("is_retweet").startswith(CLIENT_MARKER)
         & F.col("created_at").isNotNull()
         & ~F.col("created_at").startswith(f"{year}-")
@@ -94,7 +98,7 @@ def shifted_retweet(year: int = 2020) -> Column:
 
 def country_without_year(code: str = "BR", year: int = 2020) -> Column:
     """The country is ``code`` but the timestamp is present and not of ``year``."""
-    return _true(
+    return (
         (F.col("country_code") == code)
         & F.col("created_at").isNotNull()
         & ~F.col("created_at").startswith(f"{year}-")
