@@ -43,8 +43,10 @@ class HashtagVariant:
     lowercase: bool = True
     pattern: str = SPACE_PATTERN
 
-    def source_text(self) -> Column:
-        return row_text(POST_COLUMNS) if self.scope == "row" else F.col("text")
+    def source_text(self, row_col: str | None = None) -> Column:
+        if self.scope == "row":
+            return F.col(row_col) if row_col else row_text(POST_COLUMNS)
+        return F.col("text")
 
     def row_filter(self) -> Column:
         cond = F.lit(True)
@@ -54,9 +56,9 @@ class HashtagVariant:
             cond = cond & F.col("text").isNotNull()
         return cond
 
-    def tags(self, prefix: str = "#") -> Column:
+    def tags(self, prefix: str = "#", row_col: str | None = None) -> Column:
         return prefixed_tokens(
-            self.source_text(),
+            self.source_text(row_col),
             prefix,
             blank=self.blank,
             lowercase=self.lowercase,
@@ -133,9 +135,11 @@ def hashtag_variant_table(
     parts = []
     for name in variants:
         v = VARIANTS[name]
-        tagged = F.transform(v.tags(), _labelled(name))
+        tagged = F.transform(v.tags(row_col="_row"), _labelled(name))
         parts.append(F.when(v.row_filter(), tagged).otherwise(F.array()))
-    pairs = df.select(F.explode(F.concat(*parts)).alias("p")).select("p.variant", "p.hashtag")
+    # The whole-row text is built once per row and shared by the row variants.
+    rows = df.select("text", "country_code", row_text(POST_COLUMNS).alias("_row"))
+    pairs = rows.select(F.explode(F.concat(*parts)).alias("p")).select("p.variant", "p.hashtag")
     counts = pairs.groupBy("variant", "hashtag").agg(F.count(F.lit(1)).alias("n"))
     ranked = top_k_per_group(counts, ["variant"], _ranking("hashtag"), k)
     return ranked.select("variant", F.col("rank").cast("int"), "hashtag", "n")

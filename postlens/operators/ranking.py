@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import checkpointed
+
 
 def value_counts(df: DataFrame, *keys: str, name: str = "n") -> DataFrame:
     """Rows per distinct key; NULL is a group of its own."""
@@ -46,11 +48,10 @@ def with_consecutive_index(
     offsets, and each row adds its partition's offset.  The sorted, tagged
     rows are checkpointed so both uses see the same partitioning.
     """
-    tagged = (
+    tagged = checkpointed(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint()
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

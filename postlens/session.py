@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "postlens", master: str | None = None, **conf: str) -> SparkSession:
@@ -62,3 +62,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved under the checkpoint root, with its
+    lineage cut: later uses read the saved copy, and a lost executor costs a
+    re-read, not a recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

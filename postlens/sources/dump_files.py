@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.session import checkpointed
+
 from postlens.functions.dates import date_in_name
 from postlens.schema import POST_COLUMNS, POST_SCHEMA, ddl
 
@@ -122,7 +124,7 @@ def record_starts(cleaned: DataFrame, block_lines: int = 8192) -> tuple[DataFram
     quotes in earlier blocks (``_qoff``) and the last record start in earlier
     blocks (``_soff``).  Computed from a checkpointed narrow copy of the lines
     (file, line, block, quote count), so the text is read once for them."""
-    narrow = (
+    narrow = checkpointed(
         cleaned.where(F.col("line_no") > 1)
         .select(
             "file_name",
@@ -131,11 +133,10 @@ def record_starts(cleaned: DataFrame, block_lines: int = 8192) -> tuple[DataFram
             F.floor(F.col("line_no") / block_lines).alias("_block"),
         )
         .repartition("file_name", "_block")
-        .checkpoint()
     )
-    quote_offsets = _block_offsets(narrow, "_q", F.sum, "_qoff").checkpoint()
+    quote_offsets = checkpointed(_block_offsets(narrow, "_q", F.sum, "_qoff"))
     starts = _quote_state(narrow, quote_offsets)
-    start_offsets = _block_offsets(starts, "_start_line", F.max, "_soff").checkpoint()
+    start_offsets = checkpointed(_block_offsets(starts, "_start_line", F.max, "_soff"))
     return quote_offsets, start_offsets
 
 
