@@ -51,9 +51,10 @@ class DumpParse:
         )
 
     def quarantine(self) -> DataFrame:
-        """Bad records with their file, first line number, reason and raw text."""
-        return self.records.where("kind = 'bad'").select(
-            "file_name", "dump_date", "first_line", "n_lines", "reason", "raw_text"
+        """Bad records with their file, first line number, reason and raw
+        text; a record longer than one part has one row per part."""
+        return self.records.where("kind IN ('bad', 'continued')").select(
+            "file_name", "dump_date", "first_line", "part", "n_lines", "reason", "raw_text"
         )
 
     def report(self, lines: DataFrame) -> DataFrame:
@@ -145,11 +146,12 @@ def assemble_records(
 ) -> DataFrame:
     """Group the data lines (line 2 on) of each file into records.
 
-    Columns: ``file_name, first_line, n_lines, quotes, raw_text, is_blank``.
-    A blank line outside quoted fields is a row of its own with ``is_blank``.
-    Only the first ``max_record_lines`` lines of a record are joined into
-    ``raw_text``; a longer record (a quote that never closes) is reported
-    with ``n_lines`` above the limit.
+    Columns: ``file_name, first_line, part, n_lines, quotes, raw_text,
+    is_blank``.  A blank line outside quoted fields is a row of its own with
+    ``is_blank``.  A record is gathered in parts of at most
+    ``max_record_lines`` lines (``part`` 0, 1, ...), so no group is
+    unbounded; only a record whose quote stays open can need more than one
+    part, and every one of its lines is kept.
 
     A line starts a record when the quotes before it in its file are
     balanced; a line belongs to the last start at or before it.  Both are
@@ -169,16 +171,17 @@ def assemble_records(
     lines = starts.join(start_offsets, ["file_name", "_block"], "left").withColumn(
         "first_line", F.coalesce(F.max("_start_line").over(_inner(0)), F.col("_soff"))
     )
-    within = F.col("line_no") - F.col("first_line") < max_record_lines
-    grouped = lines.groupBy("file_name", "first_line").agg(
+    part = F.floor((F.col("line_no") - F.col("first_line")) / max_record_lines).cast("int")
+    grouped = lines.groupBy("file_name", "first_line", part.alias("part")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("_q").alias("quotes"),
-        F.array_sort(F.collect_list(F.when(within, F.struct("line_no", "text")))).alias("_parts"),
+        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_parts"),
     )
     raw_text = F.array_join(F.transform("_parts", lambda p: p["text"]), "\n")
     return grouped.select(
         "file_name",
         "first_line",
+        "part",
         "n_lines",
         "quotes",
         raw_text.alias("raw_text"),
@@ -207,8 +210,9 @@ def parse_dump_lines(lines: DataFrame, block_lines: int = 8192, max_record_lines
     """Parse raw dump lines into records with the 18 post columns.
 
     Columns map by header name, so a file listing them in another order reads
-    correctly.  ``kind`` is ``good``, ``bad`` (with a ``reason``) or
-    ``blank``.
+    correctly.  ``kind`` is ``good``, ``bad`` (with a ``reason``),
+    ``continued`` (a later part of a bad record longer than
+    ``max_record_lines`` lines) or ``blank``.
     """
     cleaned = clean_lines(lines)
     records = assemble_records(cleaned, block_lines, max_record_lines)
@@ -217,13 +221,18 @@ def parse_dump_lines(lines: DataFrame, block_lines: int = 8192, max_record_lines
     parsed = records.join(hdr, "file_name", "left").withColumn("_fields", fields)
     consistent = F.array_join(F.col("_fields"), ",") == F.col("raw_text")
     reason = (
-        F.when(F.col("n_lines") > max_record_lines, F.lit("record_too_long"))
+        F.when(F.col("part") > 0, F.lit("continued"))
         .when(F.col("quotes") % 2 == 1, F.lit("unterminated_quote"))
         .when(~consistent, F.lit("malformed_quoting"))
         .when(F.col("header").isNull(), F.lit("missing_header"))
         .when(F.size("_fields") != F.size("header"), F.lit("field_count"))
     )
-    kind = F.when(F.col("is_blank"), F.lit("blank")).when(reason.isNull(), F.lit("good")).otherwise(F.lit("bad"))
+    kind = (
+        F.when(F.col("is_blank"), F.lit("blank"))
+        .when(F.col("part") > 0, F.lit("continued"))
+        .when(reason.isNull(), F.lit("good"))
+        .otherwise(F.lit("bad"))
+    )
     values = field_values(F.col("_fields"))
     good = F.col("_kind") == "good"
     columns = []
@@ -232,12 +241,13 @@ def parse_dump_lines(lines: DataFrame, block_lines: int = 8192, max_record_lines
         columns.append(F.when(good & (pos > 0), F.element_at(F.col("_values"), pos)).alias(name))
     out = (
         parsed.withColumn("_kind", kind)
-        .withColumn("reason", F.when(F.col("_kind") == "bad", reason))
+        .withColumn("reason", F.when(F.col("_kind").isin("bad", "continued"), reason))
         .withColumn("_values", F.when(good, values))
         .select(
             "file_name",
             date_in_name(F.col("file_name")).alias("dump_date"),
             "first_line",
+            "part",
             "n_lines",
             F.col("_kind").alias("kind"),
             "reason",

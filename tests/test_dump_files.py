@@ -157,3 +157,21 @@ def test_split_read_gives_fragments(spark):
     n_lines = lines.where("line_no > 1 AND line NOT IN ('', '\r')").count()
     assert legacy.count() == n_lines
     assert legacy.where(F.col("created_at").isNull()).count() > 0
+
+
+def test_long_open_record_is_kept_whole_in_parts(spark):
+    # Made-up file for the test: a record whose quote never closes runs to
+    # the end of the file over seven lines.
+    header = ",".join(POST_COLUMNS)
+    physical = [header, "1,2,3,4,x,y,,,,,,,,,,,," + ",z", '5,6,7,8,"open'] + [f"tail {i}" for i in range(6)]
+    df = spark.createDataFrame(
+        [("2020-04-02_posts_00001.csv", i + 1, t) for i, t in enumerate(physical)],
+        "file_name string, line_no bigint, line string",
+    )
+    parsed = parse_dump_lines(df, block_lines=3, max_record_lines=2)
+    parts = parsed.quarantine().where("first_line = 3").orderBy("part").collect()
+    assert [p["part"] for p in parts] == [0, 1, 2, 3]
+    assert "\n".join(p["raw_text"] for p in parts) == "\n".join(physical[2:])
+    assert parts[0]["reason"] == "unterminated_quote"
+    report = parsed.report(df).collect()[0]
+    assert (report["n_lines"], report["n_good"], report["n_bad"]) == (9, 0, 2)
