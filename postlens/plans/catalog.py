@@ -68,6 +68,7 @@ JOBS: dict[str, Job] = {
     "dump_header_validation": dumps.dump_header_validation,
     "dump_line_split_read": dumps.dump_line_split_read,
     "tweet_upsert_merge": dumps.tweet_upsert_merge,
+    "dump_record_quarantine": dumps.dump_record_quarantine,
     # topics
     "content_tokens": topics.content_tokens,
     "vocabulary": topics.vocabulary,

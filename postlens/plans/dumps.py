@@ -59,3 +59,9 @@ def tweet_upsert_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     table.merge(as_delivery(read_tweets(spark, data_dir), "tweets"))
     table.merge(as_delivery(dumps.drop("file_name"), "dump"))
     return table.read()
+
+
+def dump_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken records of delivered dump files, with file, first line, reason
+    and raw text, for operators of the ingest to inspect or repair."""
+    return parse_dump_lines(read_dump_lines(spark, data_dir)).quarantine()

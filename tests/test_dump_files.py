@@ -53,7 +53,7 @@ def brute_force(rows):
     files = defaultdict(list)
     for f, no, line in rows:
         files[f].append((no, line))
-    good, report = [], {}
+    good, bad, report = [], [], {}
     for f, lines in files.items():
         lines.sort()
         clean = []
@@ -85,11 +85,13 @@ def brute_force(rows):
             fields = parse_record(text)
             if fields is None or len(fields) != len(header):
                 n_bad += 1
+                bad.append((f, no, text))
                 continue
             n_good += 1
             by_name = dict(zip(header, fields))
             good.append((f,) + tuple(by_name.get(c) for c in POST_COLUMNS))
         report[f] = (len(lines), n_blank, n_good, n_bad)
+    brute_force.bad = bad
     return good, report
 
 
@@ -175,3 +177,15 @@ def test_long_open_record_is_kept_whole_in_parts(spark):
     assert parts[0]["reason"] == "unterminated_quote"
     report = parsed.report(df).collect()[0]
     assert (report["n_lines"], report["n_good"], report["n_bad"]) == (9, 0, 2)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_quarantine_matches_brute_force(spark, sf):
+    from postlens.plans.dumps import dump_record_quarantine
+
+    path = f"{data_dir(sf)}/dump_lines.parquet"
+    rows = pq.read_table(path).to_pylist()
+    brute_force([(r["file_name"], r["line_no"], r["line"]) for r in rows])
+    got = sorted((r["file_name"], r["first_line"], r["raw_text"]) for r in dump_record_quarantine(spark, data_dir(sf)).collect())
+    assert got == sorted(brute_force.bad)
+    assert len(got) > 0
