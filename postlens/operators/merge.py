@@ -80,7 +80,7 @@ class KeyedPostTable:
         staging = f"{self.path}_staging_{uuid.uuid4().hex[:12]}"
         merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
         (
-            self.spark.read.parquet(staging)
+            self.spark.read.schema(merged.schema).parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
