@@ -7,9 +7,9 @@ lines before it, i.e. on a per-file prefix sum of quote counts.
 
 That prefix sum is computed in two levels so that no task ever holds a whole
 file: a window inside fixed-size blocks of lines (bounded), plus a running
-total over the per-block sums (one row per block, checkpointed).  Records are then
-assembled by grouping lines on ``(file, first line)``; a record's group is
-bounded by ``max_record_lines``.
+total over the per-block sums (one row per block, checkpointed).  Records are
+then assembled by grouping lines on ``(file, first line, part)``, where a
+part holds at most ``max_record_lines`` lines, so no group is unbounded.
 """
 
 from __future__ import annotations
@@ -19,12 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.session import checkpointed
-
 from postlens.functions.dates import date_in_name
 from postlens.schema import POST_COLUMNS, POST_SCHEMA, ddl
+from postlens.session import checkpointed
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # One RFC 4180 field: a quoted field (inner quotes doubled) or an unquoted run
 # without commas and quotes.  A field starts at the beginning of the record or

@@ -11,7 +11,7 @@ from postlens.sources.dump_files import parse_dump_lines, split_lines_read, vali
 
 from .conftest import data_dir
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def parse_record(text):
