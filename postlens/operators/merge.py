@@ -69,14 +69,14 @@ class KeyedPostTable:
     def merge(self, delivery: DataFrame) -> None:
         """Insert new posts and replace matched ones where the delivery wins."""
         new = winners(delivery.select(*MERGED_COLUMNS)).withColumn("bucket", self._bucket())
-        if self.exists():
-            touched = new.select("bucket").distinct()
-            # At most `buckets` rows: a proven bound, so the list is broadcast.
-            old = self.spark.read.parquet(self.path).join(F.broadcast(touched), "bucket", "left_semi")
-            merged = winners(old.select(*MERGED_COLUMNS).unionByName(new.select(*MERGED_COLUMNS)))
-            merged = merged.withColumn("bucket", self._bucket())
-        else:
-            merged = new
+        if not self.exists():
+            new.write.mode("errorifexists").partitionBy("bucket").parquet(self.path)
+            return
+        touched = new.select("bucket").distinct()
+        # At most `buckets` rows: a proven bound, so the list is broadcast.
+        old = self.spark.read.parquet(self.path).join(F.broadcast(touched), "bucket", "left_semi")
+        merged = winners(old.select(*MERGED_COLUMNS).unionByName(new.select(*MERGED_COLUMNS)))
+        merged = merged.withColumn("bucket", self._bucket())
         staging = f"{self.path}_staging_{uuid.uuid4().hex[:12]}"
         merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
         (
