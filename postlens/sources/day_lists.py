@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import padded_date
+from postlens.operators.joins import join_checked
 
 
 class MissingDumpDay(ValueError):
@@ -17,8 +18,9 @@ def load_listed_days(tweets: DataFrame, load_days: DataFrame, list_name: str = "
     appears twice); list order does not matter.
 
     Raises :class:`MissingDumpDay` naming the first bad entry when a day is
-    not a zero-padded real date or has no dump.  The list is small (one row
-    per listed day), so it is broadcast and the post table is not shuffled.
+    not a zero-padded real date or has no dump.  The list has one row per
+    listed day; after a size check it is broadcast, so the post table is not
+    shuffled.
     """
     entries = load_days.where(F.col("list_name") == list_name).select(
         "list_name", "position", "day", padded_date(F.col("day")).alias("_day")
@@ -32,4 +34,4 @@ def load_listed_days(tweets: DataFrame, load_days: DataFrame, list_name: str = "
             "is not a valid dump day"
         )
     listed = entries.select(F.col("_day").alias("dump_date"))
-    return tweets.join(F.broadcast(listed), "dump_date", "inner").select(*tweets.columns)
+    return join_checked(tweets, listed, ["dump_date"]).select(*tweets.columns)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.dates import date_in_name
+from postlens.operators.joins import join_checked
 from postlens.schema import POST_COLUMNS, POST_SCHEMA, ddl
 from postlens.session import checkpointed
 
@@ -217,7 +218,8 @@ def parse_dump_lines(lines: DataFrame, block_lines: int = 8192, max_record_lines
     records = assemble_records(cleaned, block_lines, max_record_lines)
     hdr = headers(cleaned).select("file_name", "header")
     fields = split_fields(F.col("raw_text"))
-    parsed = records.join(hdr, "file_name", "left").withColumn("_fields", fields)
+    # One header row per file; a file may hold a large share of all records.
+    parsed = join_checked(records, hdr, ["file_name"], "left").withColumn("_fields", fields)
     consistent = F.array_join(F.col("_fields"), ",") == F.col("raw_text")
     reason = (
         F.when(F.col("part") > 0, F.lit("continued"))
