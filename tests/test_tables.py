@@ -57,3 +57,14 @@ def test_registered_functions_are_callable_from_sql(spark):
     ).collect()[0]
     assert row["t"] == "a b  c" and str(row["d"]) == "2020-04-01"
     assert row["bad"] is None and row["bad2"] is None
+
+
+def test_checked_join_same_rows_either_way(spark):
+    from postlens.operators.joins import join_checked
+
+    big = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int")
+    small = spark.createDataFrame([("a", "x"), ("c", "y")], "k string, w string")
+    broadcast = join_checked(big, small, ["k"], "left")
+    shuffled = join_checked(big, small, ["k"], "left", max_rows=0)
+    assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
+    assert "Broadcast" in broadcast._jdf.queryExecution().executedPlan().toString()
