@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 _DEFINITIONS = {
     "normalise_text": (
         "CREATE OR REPLACE TEMPORARY FUNCTION normalise_text(s STRING) RETURNS STRING "
-        "RETURN lower(translate(s, '.,\"', '   '))"
+        "RETURN lower(regexp_replace(s, '[.,\"]', ' '))"
     ),
     "post_day": (
         "CREATE OR REPLACE TEMPORARY FUNCTION post_day(s STRING) RETURNS DATE "
