@@ -4,6 +4,8 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postlens.schema import POST_COLUMNS
@@ -189,3 +191,43 @@ def test_quarantine_matches_brute_force(spark, sf):
     got = sorted((r["file_name"], r["first_line"], r["raw_text"]) for r in dump_record_quarantine(spark, data_dir(sf)).collect())
     assert got == sorted(brute_force.bad)
     assert len(got) > 0
+
+
+# Made-up field values for the test: text with the characters RFC 4180 must quote.
+_field = st.one_of(
+    st.none(),
+    st.just(""),
+    st.text(alphabet=st.sampled_from(['a', 'b', ' ', ',', '"', '\n', 'é', '#']), min_size=1, max_size=12),
+)
+
+
+def _encode(value):
+    if value is None:
+        return ""
+    if value == "" or any(c in value for c in ',"\n') or value != value.strip(" "):
+        return '"' + value.replace('"', '""') + '"'
+    return value
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=st.lists(st.tuples(_field, _field, _field), min_size=1, max_size=8), crlf=st.booleans())
+def test_parse_round_trips_generated_records(spark, records, crlf):
+    header = ",".join(POST_COLUMNS)
+    rest = ",".join(["x"] * (len(POST_COLUMNS) - 3))
+    body = "\n".join(",".join(_encode(v) for v in r) + "," + rest for r in records)
+    physical = (header + "\n" + body).split("\n")
+    if crlf:
+        physical = [line + "\r" for line in physical]
+    df = spark.createDataFrame(
+        [("2020-04-03_posts_00009.csv", i + 1, t) for i, t in enumerate(physical)],
+        "file_name string, line_no bigint, line string",
+    )
+    parsed = parse_dump_lines(df, block_lines=3)
+    got = sorted(
+        ((r["status_id"], r["user_id"], r["created_at"]) for r in parsed.good().collect()),
+        key=lambda t: tuple((x is None, x) for x in t),
+    )
+    # Each physical line loses one trailing CR, so values read back the same
+    # from LF and CRLF files.
+    expected = sorted(records, key=lambda t: tuple((x is None, x) for x in t))
+    assert got == expected
