@@ -68,3 +68,19 @@ def test_checked_join_same_rows_either_way(spark):
     shuffled = join_checked(big, small, ["k"], "left", max_rows=0)
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
     assert "Broadcast" in broadcast._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from postlens.operators.joins import hot_keys, join_checked
+
+    # Made-up rows for the test: key "hot" holds half of the large side.
+    big = spark.range(4000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise((F.col("id") % 97).cast("string")).alias("k"),
+        F.col("id").alias("v"),
+    )
+    small = spark.createDataFrame([("hot", 1), ("3", 2), ("none", 3)], "k string, w int")
+    assert hot_keys(big, "k", 0.1) == ["hot"]
+    for how in ("inner", "left"):
+        split = join_checked(big, small, ["k"], how, max_rows=0)
+        plain = big.join(small, "k", how)
+        assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, plain.select(*split.columns).collect()), key=str)
