@@ -1,0 +1 @@
+"""Batch jobs: each takes (spark, data_dir) and returns a DataFrame; see ``catalog.JOBS``."""
