@@ -222,3 +222,15 @@ def user_top_hashtags(df: DataFrame, authors: DataFrame, k: int = 3) -> DataFram
     counts = tag_counts(rows, TEXT_TAGS, "user_id")
     ranked = top_k_per_group(counts, ["user_id"], _ranking("hashtag"), k)
     return ranked.select("user_id", F.col("rank").cast("int"), "hashtag", "n")
+
+
+def top_hashtags_per_day(df: DataFrame, k: int = 15, year: int = 2020) -> DataFrame:
+    """The ``k`` most used whole-row tags of each post day of ``year``:
+    ``day, rank, hashtag, n``.  A hot tag is combined map-side, and each day
+    keeps only its ``k`` best rows per task before the shuffle."""
+    rows = df.where(in_year("created_at", year) & has_valid_day("created_at")).withColumn(
+        "day", post_day(F.col("created_at"))
+    )
+    counts = tag_counts(rows, VARIANTS["global"], "day")
+    ranked = top_k_per_group(counts, ["day"], _ranking("hashtag"), k)
+    return ranked.select("day", F.col("rank").cast("int"), "hashtag", "n")

@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
     "new_hashtags_per_day": hashtags.new_hashtags_per_day,
     "hashtag_daily_trend": hashtags.hashtag_daily_trend,
     "user_top_hashtags": hashtags.user_top_hashtags,
+    "top_hashtags_per_day": hashtags.top_hashtags_per_day,
     # trends
     "daily_counts": trends.daily_counts,
     "pooled_daily_counts": trends.pooled_daily_counts,

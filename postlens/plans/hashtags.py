@@ -91,3 +91,8 @@ def user_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets = read_tweets(spark, data_dir)
     authors = most_active(user_profile(tweets), 100)
     return H.user_top_hashtags(tweets, authors, 3)
+
+
+def top_hashtags_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 most used whole-row tags of each 2020 post day: what trended when."""
+    return H.top_hashtags_per_day(read_tweets(spark, data_dir), 15, 2020)
