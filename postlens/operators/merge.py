@@ -10,7 +10,6 @@ again changes nothing.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.tables import counter_value, is_post_candidate, latest_per_key
 from postlens.schema import POST_COLUMNS
+from postlens.sources.buckets import path_exists, replace_buckets
 
 # Deliveries from dump files win over rows of the post table on the same day.
 ORIGIN_RANK = {"tweets": 0, "dump": 1}
@@ -54,14 +54,8 @@ class KeyedPostTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("status_id"), F.lit(self.buckets)).cast("int")
 
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
     def exists(self) -> bool:
-        fs, p = self._fs_path(self.path)
-        return fs.exists(p)
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).select(*MERGED_COLUMNS)
@@ -70,24 +64,13 @@ class KeyedPostTable:
         """Insert new posts and replace matched ones where the delivery wins."""
         new = winners(delivery.select(*MERGED_COLUMNS)).withColumn("bucket", self._bucket())
         if not self.exists():
-            new.write.mode("errorifexists").partitionBy("bucket").parquet(self.path)
+            replace_buckets(self.spark, new, self.path)
             return
         touched = new.select("bucket").distinct()
         # At most `buckets` rows: a proven bound, so the list is broadcast.
         old = self.spark.read.parquet(self.path).join(F.broadcast(touched), "bucket", "left_semi")
         merged = winners(old.select(*MERGED_COLUMNS).unionByName(new.select(*MERGED_COLUMNS)))
-        merged = merged.withColumn("bucket", self._bucket())
-        staging = f"{self.path}_staging_{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging)
-        (
-            self.spark.read.schema(merged.schema).parquet(staging)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(self.path)
-        )
-        fs, p = self._fs_path(staging)
-        fs.delete(p, True)
+        replace_buckets(self.spark, merged.withColumn("bucket", self._bucket()), self.path)
 
 
 def merge_deliveries(table: KeyedPostTable, deliveries: Sequence[DataFrame]) -> DataFrame:

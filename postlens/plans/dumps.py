@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postlens.operators.merge import KeyedPostTable, as_delivery
 from postlens.schema import DUMP_RECORD_COLUMNS, POST_COLUMNS

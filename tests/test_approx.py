@@ -1,6 +1,5 @@
 """Sketch-based jobs stay within their stated error of exact answers."""
 
-import duckdb
 import pytest
 
 from postlens.plans import approx
