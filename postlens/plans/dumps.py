@@ -50,13 +50,14 @@ def dump_line_split_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_upsert_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the post table and then the newly delivered dump records into a
-    table keyed by status_id, keeping each post's latest delivery."""
+    """Merge the post table and then the good records of the newly delivered
+    dump files into a table keyed by status_id, keeping each post's latest
+    delivery."""
     base = out_dir or new_output_dir(spark, "post_merge")
-    dumps = ingest_dump_lines(spark, read_dump_lines(spark, data_dir), f"{base}/ingest")
+    delivered = parse_dump_lines(read_dump_lines(spark, data_dir)).good()
     table = KeyedPostTable(spark, f"{base}/posts")
     table.merge(as_delivery(read_tweets(spark, data_dir), "tweets"))
-    table.merge(as_delivery(dumps.drop("file_name"), "dump"))
+    table.merge(as_delivery(delivered.drop("file_name"), "dump"))
     return table.read()
 
 
