@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from postlens.operators.tables import counter_value, is_post_candidate, latest_per_key
 from postlens.schema import POST_COLUMNS
+from postlens.session import checkpointed
 from postlens.sources.buckets import path_exists, replace_buckets
 
 # Deliveries from dump files win over rows of the post table on the same day.
@@ -66,6 +67,8 @@ class KeyedPostTable:
         if not self.exists():
             replace_buckets(self.spark, new, self.path)
             return
+        # The delivery feeds both the bucket list and the merge: compute it once.
+        new = checkpointed(new)
         touched = new.select("bucket").distinct()
         # At most `buckets` rows: a proven bound, so the list is broadcast.
         old = self.spark.read.parquet(self.path).join(F.broadcast(touched), "bucket", "left_semi")
