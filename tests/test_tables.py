@@ -33,6 +33,7 @@ def test_listed_days_fail_on_bad_entry(spark):
 def test_listed_days_repeat_a_day_listed_twice(spark):
     d = data_dir("sf0.01")
     tweets = spark.read.parquet(f"{d}/tweets.parquet")
+    # A made-up day list for the test that names one day twice.
     days = spark.createDataFrame(
         [("twice", 1, "2020-04-02"), ("twice", 2, "2020-04-02")], "list_name string, position int, day string"
     )
@@ -62,6 +63,7 @@ def test_registered_functions_are_callable_from_sql(spark):
 def test_checked_join_same_rows_either_way(spark):
     from postlens.operators.joins import join_checked
 
+    # Made-up rows for the test.
     big = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v int")
     small = spark.createDataFrame([("a", "x"), ("c", "y")], "k string, w string")
     broadcast = join_checked(big, small, ["k"], "left")
