@@ -12,9 +12,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node, root`` for every node of ``links`` (``a, b``): the smallest
     node of its component.
 
-    Each round ties every node's neighbours to the smallest of them, which
-    roughly halves the distance to the root.  The links of a round are
-    written to the shared folder; the driver only sees whether they changed.
+    Links point from a larger to a smaller node.  Two steps alternate: a node
+    ties itself and all it points to, to the smallest of these; then a node's
+    links skip to the smallest that their ends point to.  Both keep components
+    together and never add links, and a long chain needs few steps.  Each
+    step's links are written to the shared folder; the driver only sees
+    whether every node points to a root by now.
     """
     spark = links.sparkSession
 
@@ -24,14 +27,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         return spark.read.parquet(path)
 
     edges = saved(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root").distinct())
+    gather = True
     while True:
-        both = edges.union(edges.select("root", "node"))
-        least = both.groupBy("node").agg(F.min("root").alias("least")).select("node", F.least("node", "least").alias("least"))
-        tied = both.join(least, "node").select(
-            F.explode(F.array("node", F.greatest("node", "root"))).alias("node"), F.col("least").alias("root")
-        )
-        edges = saved(tied.where("node > root").distinct())
-        # Done when every node has one root and no root has a root of its own.
-        nodes, distinct = edges.agg(F.count("node"), F.count_distinct("node")).collect()[0]
-        if nodes == distinct and edges.join(edges.select(F.col("node").alias("root")), "root", "left_semi").isEmpty():
+        lowest = saved(edges.groupBy("node").agg(F.min("root").alias("least"), F.count("root").alias("n")))
+        ends = lowest.select(F.col("node").alias("root"), "least")
+        if lowest.where("n > 1").isEmpty() and edges.join(ends, "root", "left_semi").isEmpty():
             return edges.union(edges.select("root", "root").distinct())
+        if gather:
+            tied = edges.join(lowest, "node").select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
+        else:
+            tied = edges.join(ends, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+        edges = saved(tied.where("node > root").distinct())
+        gather = not gather
