@@ -2,12 +2,12 @@
 
 Stretches that may repeat meet by minimiser (see ``repeated_windows``).  There
 a run-length index finds the long matches: the Burrows-Wheeler transform of
-the stretches is kept as runs of equal letters, with the text position at each
-run's head and the length of its match with the suffix sorted before it.  The
-text is then streamed once.  Between two sampled positions the match moves on
-with the text and gets one byte shorter at each step, so the run heads alone
-give the matching statistics of every position; in repetitive text there are
-few of them.
+the stretches, sorted by as many bytes as a match needs, is kept as runs of
+equal bytes, with the text position at each run's head and the length of its
+match with the string sorted before it.  The text is then streamed once.
+Between two sampled positions the match moves on with the text and gets one
+byte shorter at each step, so the run heads alone give the matching statistics
+of every position; in repetitive text there are few of them.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ SEED_BYTES = 40
 #: Bytes of stretches indexed together.
 INDEX_BYTES = 1 << 20
 
+#: Stretches cut out at once.
+CUT_ROWS = 20_000
+
 
 def _codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return byte_codes(data), offsets
@@ -41,18 +44,26 @@ def _cut_runs(window: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            for i, (order, version, runs) in enumerate(
-                zip(*(batch.column(c).to_pylist() for c in ("ord", "ver", "runs")), strict=True)
-            ):
-                text = data[offsets[i] : offsets[i + 1]].tobytes()
-                starts, counts, keys = zip(*{(r["start"], r["windows"], r["minimiser"]) for r in runs})
+            runs = batch.column("runs")
+            row = np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy()))
+            key, start, windows = (x.to_numpy() for x in runs.flatten().flatten())
+            # Rows repeating an id and text come with each other's runs.
+            once = np.unique(np.stack((row, start), 1), axis=0, return_index=True)[1] if batch.num_rows > 1 else slice(None)
+            row, key, start, sizes = row[once], key[once], start[once], windows[once] + (window - 1)
+            for first in range(0, len(row), CUT_ROWS):
+                part = slice(first, first + CUT_ROWS)
+                ends = np.append(0, np.cumsum(sizes[part], dtype=np.int64))
+                source = np.repeat(offsets[row[part]] + start[part] - ends[:-1], sizes[part]) + np.arange(ends[-1])
+                stretches = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data[source])]
+                )
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(keys, pa.int64()),
-                        pa.array([order] * len(keys), pa.int64()),
-                        pa.array([version] * len(keys), pa.int32()),
-                        pa.array(starts, pa.int32()),
-                        pa.array([text[s : s + n + window - 1] for s, n in zip(starts, counts)], pa.binary()),
+                        pa.array(key[part]),
+                        batch.column("ord").take(pa.array(row[part])),
+                        batch.column("ver").take(pa.array(row[part])),
+                        pa.array(start[part]),
+                        stretches.cast(pa.binary()),
                     ],
                     names=["minimiser", "ord", "ver", "start", "stretch"],
                 )
@@ -60,68 +71,58 @@ def _cut_runs(window: int):
     return cut
 
 
-def _suffix_ranks(letters: np.ndarray, longest: int) -> list[np.ndarray]:
-    """Ranks of all suffixes by their first 1, 2, 4, ... letters, until they
-    all differ (unique separators end every stretch of ``longest`` letters)."""
-    n = len(letters)
-    levels, span = [np.unique(letters, return_inverse=True)[1]], 1
-    while span <= longest:
-        ahead = np.zeros(n, np.int64)
-        ahead[: n - span] = levels[-1][span:] + 1
-        pair = levels[-1] * np.int64(n + 1) + ahead
-        order = np.argsort(pair)
-        ranks = np.empty(n, np.int64)
-        ranks[order] = np.cumsum(np.append(0, pair[order][1:] != pair[order][:-1]))
-        levels.append(ranks)
-        span *= 2
-    return levels
-
-
 def earlier_starts(stretches: list[bytes], window: int) -> list[np.ndarray]:
     """For each stretch, whether the ``window`` bytes from each position also
     start earlier: in a stretch before it, or before that position in itself."""
+    text = b"".join(stretches)
     lengths = np.array([len(s) for s in stretches])
-    ends = np.cumsum(lengths + 1)
-    letters = np.frombuffer(b"\0".join(stretches) + b"\0", np.uint8).astype(np.int64) + len(stretches)
-    letters[ends - 1] = np.arange(len(stretches))
-    n = len(letters)
-
-    levels = _suffix_ranks(letters, int(lengths.max()) + 1)
-    suffixes = np.empty(n, np.int64)
-    suffixes[levels[-1]] = np.arange(n)
-
-    # The transform, as heads of its runs, sampled in text order.
-    transform = letters[suffixes - 1]
-    heads = np.flatnonzero(np.append(True, transform[1:] != transform[:-1]))
-    at, before = suffixes[heads], suffixes[heads - 1]
-    length = np.zeros(len(heads), np.int64)
-    for level in range(len(levels) - 1, -1, -1):
-        a, b = at + length, before + length
-        inside = (a < n) & (b < n)
-        same = inside.copy()
-        same[inside] = levels[level][a[inside]] == levels[level][b[inside]]
-        length[same] += 1 << level
-    length[heads == 0] = 0
-    order = np.argsort(at)
-    at, before, length = at[order], before[order], length[order]
+    counts = lengths - window + 1
+    ends = np.cumsum(counts)
+    n = int(ends[-1])
+    left = np.repeat(ends, counts) - np.arange(n)
+    places = np.arange(n) + np.repeat(np.cumsum(lengths) - lengths - ends + counts, counts)
+
+    # Positions by the string that starts there, equal strings in text order.
+    strings = [text[p : p + window] for p in places.tolist()]
+    suffixes = np.array(sorted(range(n), key=strings.__getitem__))
+    ranks = np.empty(n, np.int64)
+    ranks[suffixes] = np.cumsum([0, *map(bytes.__ne__, *_neighbours(strings, suffixes))])
+    before = np.full(n, -1)
+    before[suffixes[1:]] = suffixes[:-1]
+
+    # The transform has the byte before each string; where none is, a run ends.
+    transform = np.frombuffer(text, np.uint8)[places - 1].astype(np.int64)
+    transform[ends - counts] = -1 - np.arange(len(stretches))
+    # Runs of equal bytes keep neighbours together, but for ties with strings that end with their stretch.
+    head = np.append(True, before[1:] != before[:-1] + 1)
+    head |= transform != transform[before]
+    heads = np.flatnonzero(head)
+    length = _strings_in_common(ranks, heads, before[heads], np.minimum(left[heads], left[before[heads]]), window)
 
     # Matching statistics of every position, from the sample at or before it.
-    places = np.arange(n)
-    sample = np.searchsorted(at, places, "right") - 1
-    passed = places - at[sample]
-    long = length[sample] - passed >= window
-    link = np.where(long, before[sample] + passed, places)
-
-    # Links lead through all places of one string; its first place stays.
-    while True:
-        further = link[link]
-        if np.array_equal(further, link):
-            break
-        link = further
-    first = np.empty(n, np.int64)
-    first[link[::-1]] = places[::-1]
-    repeated = first[link] < places
-    return [repeated[e - 1 - m : e - window] for e, m in zip(ends.tolist(), lengths.tolist())]
+    sample = np.cumsum(head) - 1
+    repeated = length[sample] > np.arange(n) - heads[sample]
+    return np.split(repeated, ends[:-1])
+
+
+def _neighbours(strings: list[bytes], order: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    ordered = [strings[i] for i in order.tolist()]
+    return ordered[:-1], ordered[1:]
+
+
+def _strings_in_common(ranks: np.ndarray, a: np.ndarray, b: np.ndarray, left: np.ndarray, window: int) -> np.ndarray:
+    """How many strings in a row agree from positions ``a`` and ``b``, of
+    ``left`` at most.  Strings that agree a whole window apart agree between."""
+    last = np.where((b >= 0) & (ranks[a] == ranks[b]), 0, -1)
+    steps = [window] + [1 << i for i in reversed(range(window.bit_length()))]
+    while steps:
+        further = np.minimum(last + steps[0], left - 1)
+        more = (last >= 0) & (further > last)
+        more[more] = ranks[a[more] + further[more]] == ranks[b[more] + further[more]]
+        last[more] = further[more]
+        if steps[0] < window or not more.any():
+            steps.pop(0)
+    return last + 1
 
 
 def _ranges(flags: np.ndarray) -> Iterator[tuple[int, int]]:

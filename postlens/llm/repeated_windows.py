@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.documents import keyed_texts
 from postlens.llm.text_arrays import pieces, shared_minimiser_runs, text_bytes
+from postlens.session import new_output_dir
 
 #: Turns texts (bytes end to end, offsets) into codes and their offsets.
 Encoder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -102,7 +103,9 @@ def marked_texts(
     MARKS.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    runs = texts.mapInArrow(_runs(encode, window, seed), RUNS)
+    path = new_output_dir(docs.sparkSession, "window-runs")
+    texts.mapInArrow(_runs(encode, window, seed), RUNS).write.parquet(path)
+    runs = docs.sparkSession.read.parquet(path)
     repeated = runs.groupBy("minimiser").agg(F.sum("places").alias("n")).where("n > 1").select("minimiser")
     by_doc = (
         runs.join(repeated, "minimiser")
