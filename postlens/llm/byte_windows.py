@@ -27,7 +27,7 @@ from postlens.llm.text_arrays import byte_codes, text_bytes
 WINDOW_BYTES = 100
 
 #: Bytes in a minimiser.
-SEED_BYTES = 40
+SEED_BYTES = 24
 
 #: Bytes of stretches indexed together.
 INDEX_BYTES = 1 << 20

@@ -92,6 +92,13 @@ def mark_batches(marks: Iterator[tuple[int, int, int, int]], size: int = 50_000)
         yield packed(rows)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` saved in the shared folder, which also frees the shuffles behind it."""
+    path = new_output_dir(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def marked_texts(
     docs: DataFrame, id_col: str, text_col: str, encode: Encoder, window: int, seed: int, cut, match
 ) -> DataFrame:
@@ -103,14 +110,13 @@ def marked_texts(
     MARKS.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    path = new_output_dir(docs.sparkSession, "window-runs")
-    texts.mapInArrow(_runs(encode, window, seed), RUNS).write.parquet(path)
-    runs = docs.sparkSession.read.parquet(path)
+    runs = written(texts.mapInArrow(_runs(encode, window, seed), RUNS), "window-runs")
     repeated = runs.groupBy("minimiser").agg(F.sum("places").alias("n")).where("n > 1").select("minimiser")
-    by_doc = (
+    by_doc = written(
         runs.join(repeated, "minimiser")
         .groupBy("ord", "ver")
-        .agg(F.collect_list(F.struct("minimiser", "start", "windows")).alias("runs"))
+        .agg(F.collect_list(F.struct("minimiser", "start", "windows")).alias("runs")),
+        "repeated-runs",
     )
     stretches = texts.join(by_doc, ["ord", "ver"]).mapInArrow(cut, STRETCHES)
     marks = (
