@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PADDED_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_PADDED_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def day_text(col: Column) -> Column:

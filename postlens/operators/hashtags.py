@@ -211,14 +211,14 @@ def hashtag_daily_trend(df: DataFrame, k: int = 15, days: int = 5, year: int = 2
     rows = df.where(in_year("created_at", year) & has_valid_day("created_at")).withColumn(
         "day", post_day(F.col("created_at"))
     )
-    occ = semi_join_small(tag_occurrences(rows, VARIANTS["global"], "day"), top, ["hashtag"])
+    occ = semi_join_small(tag_occurrences(rows, VARIANTS["global"], "day"), top, "hashtag")
     daily = occ.groupBy("hashtag", "day").agg(F.count(F.lit(1)).alias("n"))
     return moving_average(daily, ["hashtag"], days)
 
 
 def user_top_hashtags(df: DataFrame, authors: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` favourite text tags of each listed author (a bounded top list)."""
-    rows = semi_join_small(df.where(well_formed()), authors, ["user_id"])
+    rows = semi_join_small(df.where(well_formed()), authors, "user_id")
     counts = tag_counts(rows, TEXT_TAGS, "user_id")
     ranked = top_k_per_group(counts, ["user_id"], _ranking("hashtag"), k)
     return ranked.select("user_id", F.col("rank").cast("int"), "hashtag", "n")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from postlens.operators.tables import counter_value, is_post_candidate, latest_per_key
 from postlens.schema import POST_COLUMNS
 from postlens.session import checkpointed
-from postlens.sources.buckets import path_exists, replace_buckets
+from postlens.sources.buckets import BucketedTable
 
 # Deliveries from dump files win over rows of the post table on the same day.
 ORIGIN_RANK = {"tweets": 0, "dump": 1}
@@ -46,34 +46,20 @@ class KeyedPostTable:
     """Merge target keyed by ``status_id``, stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        # One bucket per shuffle partition by default, so the layout grows
-        # with the parallelism the session is sized for.
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("status_id"), F.lit(self.buckets)).cast("int")
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        self.table = BucketedTable(spark, path, ["status_id"], buckets)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*MERGED_COLUMNS)
+        return self.table.read().select(*MERGED_COLUMNS)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new posts and replace matched ones where the delivery wins."""
-        new = winners(delivery.select(*MERGED_COLUMNS)).withColumn("bucket", self._bucket())
-        if not self.exists():
-            replace_buckets(self.spark, new, self.path)
-            return
-        # The delivery feeds both the bucket list and the merge: compute it once.
-        new = checkpointed(new)
-        touched = new.select("bucket").distinct()
-        # At most `buckets` rows: a proven bound, so the list is broadcast.
-        old = self.spark.read.parquet(self.path).join(F.broadcast(touched), "bucket", "left_semi")
-        merged = winners(old.select(*MERGED_COLUMNS).unionByName(new.select(*MERGED_COLUMNS)))
-        replace_buckets(self.spark, merged.withColumn("bucket", self._bucket()), self.path)
+        new = winners(delivery.select(*MERGED_COLUMNS))
+        if self.table.exists():
+            # The delivery feeds both the bucket list and the merge: compute it once.
+            new = checkpointed(new)
+            old = self.table.read_touched(self.table.with_bucket(new))
+            new = winners(old.select(*MERGED_COLUMNS).unionByName(new))
+        self.table.replace(new)
 
 
 def merge_deliveries(table: KeyedPostTable, deliveries: Sequence[DataFrame]) -> DataFrame:

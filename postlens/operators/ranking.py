@@ -74,8 +74,9 @@ def with_consecutive_index(
     )
 
 
-def semi_join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep rows of ``df`` whose keys occur in ``small``, a list of bounded size
-    (a top-k result); it is broadcast, so ``df`` is not shuffled.  NULL keys
-    never match."""
-    return df.join(F.broadcast(small.select(*keys).distinct()), list(keys), "left_semi")
+def semi_join_small(df: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """Keep rows of ``df`` whose ``key`` occurs in ``small``, a list of bounded
+    size (a top-k result); it is broadcast, so ``df`` is not shuffled.  NULL
+    matches NULL, as both stand for the same group."""
+    wanted = small.select(F.col(key).alias("_wanted")).distinct()
+    return df.join(F.broadcast(wanted), F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postlens.operators.merge import KeyedPostTable, as_delivery
+from postlens.plans.output import write_by_day
 from postlens.schema import DUMP_RECORD_COLUMNS, POST_COLUMNS
 from postlens.session import new_output_dir
 from postlens.sources.dump_files import DumpParse, parse_dump_lines, split_lines_read, validate_headers
@@ -20,8 +21,8 @@ def ingest_dump_lines(spark: SparkSession, lines: DataFrame, base: str) -> DataF
     parsed_path = f"{base}/_records"
     parse_dump_lines(lines).records.write.mode("errorifexists").parquet(parsed_path)
     parsed = DumpParse(spark.read.parquet(parsed_path))
-    parsed.good().write.mode("errorifexists").partitionBy("dump_date").parquet(f"{base}/posts")
-    parsed.quarantine().write.mode("errorifexists").partitionBy("dump_date").parquet(f"{base}/quarantine")
+    write_by_day(parsed.good(), f"{base}/posts")
+    write_by_day(parsed.quarantine(), f"{base}/quarantine")
     parsed.report(lines).write.mode("errorifexists").parquet(f"{base}/report")
     return spark.read.schema(GOOD_RECORD_SCHEMA).parquet(f"{base}/posts").select(*DUMP_RECORD_COLUMNS)
 

@@ -5,7 +5,7 @@ WITH wf AS (
   SELECT user_id FROM wf GROUP BY user_id ORDER BY count(*) DESC, user_id NULLS LAST LIMIT 100
 ), tok AS (
   SELECT user_id, unnest(string_split(lower(translate(text, '.,"', '   ')), ' ')) AS hashtag
-  FROM wf WHERE user_id IN (SELECT user_id FROM top) AND text IS NOT NULL
+  FROM wf WHERE EXISTS (SELECT 1 FROM top WHERE top.user_id IS NOT DISTINCT FROM wf.user_id) AND text IS NOT NULL
 ), counts AS (
   SELECT user_id, hashtag, count(*)::BIGINT AS n FROM tok WHERE hashtag LIKE '#%' GROUP BY ALL
 )

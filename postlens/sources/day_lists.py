@@ -9,6 +9,10 @@ from postlens.functions.dates import padded_date
 from postlens.operators.joins import join_checked
 
 
+#: Longest list of days that is also handed to the scan as a filter.
+MAX_SCAN_DAYS = 1000
+
+
 class MissingDumpDay(ValueError):
     """A listed day is malformed or has no dump."""
 
@@ -34,4 +38,8 @@ def load_listed_days(tweets: DataFrame, load_days: DataFrame, list_name: str = "
             "is not a valid dump day"
         )
     listed = entries.select(F.col("_day").alias("dump_date"))
+    days = [r[0] for r in listed.distinct().limit(MAX_SCAN_DAYS + 1).collect()]
+    if len(days) <= MAX_SCAN_DAYS:
+        # The join alone would read every day; as a filter the list reaches the scan.
+        tweets = tweets.where(F.col("dump_date").isin(days))
     return join_checked(tweets, listed, ["dump_date"]).select(*tweets.columns)

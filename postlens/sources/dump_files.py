@@ -123,7 +123,8 @@ def _quote_state(df: DataFrame, quote_offsets: DataFrame) -> DataFrame:
 def record_starts(cleaned: DataFrame, block_lines: int = 8192) -> tuple[DataFrame, DataFrame]:
     """Per-block offsets for the two running totals of the record split:
     quotes in earlier blocks (``_qoff``) and the last record start in earlier
-    blocks (``_soff``).  Computed from a checkpointed narrow copy of the lines
+    blocks (``_soff``), with the first line of the file's record that never
+    closes (``_open_line``, NULL if none).  Computed from a checkpointed narrow copy of the lines
     (file, line, block, quote count), so the text is read once for them."""
     narrow = checkpointed(
         cleaned.where(F.col("line_no") > 1)
@@ -137,7 +138,13 @@ def record_starts(cleaned: DataFrame, block_lines: int = 8192) -> tuple[DataFram
     )
     quote_offsets = checkpointed(_block_offsets(narrow, "_q", F.sum, "_qoff"))
     starts = _quote_state(narrow, quote_offsets)
-    start_offsets = checkpointed(_block_offsets(starts, "_start_line", F.max, "_soff"))
+    # Only the last record of a file can stay open, and does if its quotes are odd in number.
+    never_closed = starts.groupBy("file_name").agg(
+        F.when(F.sum("_q") % 2 == 1, F.max("_start_line")).alias("_open_line")
+    )
+    start_offsets = checkpointed(
+        _block_offsets(starts, "_start_line", F.max, "_soff").join(never_closed, "file_name", "left")
+    )
     return quote_offsets, start_offsets
 
 
@@ -148,10 +155,10 @@ def assemble_records(
 
     Columns: ``file_name, first_line, part, n_lines, quotes, raw_text,
     is_blank``.  A blank line outside quoted fields is a row of its own with
-    ``is_blank``.  A record is gathered in parts of at most
-    ``max_record_lines`` lines (``part`` 0, 1, ...), so no group is
-    unbounded; only a record whose quote stays open can need more than one
-    part, and every one of its lines is kept.
+    ``is_blank``.  A complete record is gathered whole, however many lines it
+    has.  One whose quote stays open swallows the rest of its file, so it is
+    gathered in parts of at most ``max_record_lines`` lines (``part`` 0, 1,
+    ...), and every one of its lines is kept.
 
     A line starts a record when the quotes before it in its file are
     balanced; a line belongs to the last start at or before it.  Both are
@@ -171,7 +178,8 @@ def assemble_records(
     lines = starts.join(start_offsets, ["file_name", "_block"], "left").withColumn(
         "first_line", F.coalesce(F.max("_start_line").over(_inner(0)), F.col("_soff"))
     )
-    part = F.floor((F.col("line_no") - F.col("first_line")) / max_record_lines).cast("int")
+    is_open = F.col("first_line").eqNullSafe(F.col("_open_line"))
+    part = F.when(is_open, F.floor((F.col("line_no") - F.col("first_line")) / max_record_lines)).otherwise(0).cast("int")
     grouped = lines.groupBy("file_name", "first_line", part.alias("part")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("_q").alias("quotes"),
