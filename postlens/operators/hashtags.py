@@ -216,6 +216,18 @@ def hashtag_daily_trend(df: DataFrame, k: int = 15, days: int = 5, year: int = 2
     return moving_average(daily, ["hashtag"], days)
 
 
+def compare_hashtag_trends(df: DataFrame, k: int = 15, days: int = 5, year: int = 2020) -> DataFrame:
+    """The trends of the ``k`` top tags side by side: ``day, hashtags, tag_1,
+    tag_2, ...`` in rank order, NULL where a tag has no value."""
+    top = [r["hashtag"] for r in top_hashtags(df, "global", k).collect()]
+    trend = hashtag_daily_trend(df, k, days, year)
+    values = [F.max(F.when(F.col("hashtag") == tag, F.col("moving_avg"))) for tag in top]
+    values += [F.max(F.lit(None).cast("double"))] * (k - len(top))
+    ranked = F.array(*map(F.lit, top)).cast("array<string>").alias("hashtags")
+    wide = trend.groupBy("day").agg(*(v.alias(f"tag_{i}") for i, v in enumerate(values, 1)))
+    return wide.select("day", ranked, *(f"tag_{i}" for i in range(1, k + 1)))
+
+
 def user_top_hashtags(df: DataFrame, authors: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` favourite text tags of each listed author (a bounded top list)."""
     rows = semi_join_small(df.where(well_formed()), authors, "user_id")

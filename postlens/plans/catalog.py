@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "hashtag_cooccurrence": hashtags.hashtag_cooccurrence,
     "new_hashtags_per_day": hashtags.new_hashtags_per_day,
     "hashtag_daily_trend": hashtags.hashtag_daily_trend,
+    "hashtag_trend_comparison": hashtags.hashtag_trend_comparison,
     "user_top_hashtags": hashtags.user_top_hashtags,
     "top_hashtags_per_day": hashtags.top_hashtags_per_day,
     # trends
@@ -35,6 +36,7 @@ JOBS: dict[str, Job] = {
     "series_export_reload": trends.series_export_reload,
     "volume_trend_pooled": trends.volume_trend_pooled,
     "trend_comparison": trends.trend_comparison,
+    "delivery_trend_revision": trends.delivery_trend_revision,
     "weekly_volume": trends.weekly_volume,
     # users
     "user_stats": users.user_stats,
@@ -69,6 +71,8 @@ JOBS: dict[str, Job] = {
     "dump_header_validation": dumps.dump_header_validation,
     "dump_line_split_read": dumps.dump_line_split_read,
     "tweet_upsert_merge": dumps.tweet_upsert_merge,
+    "keyed_merge_rerun": dumps.keyed_merge_rerun,
+    "post_timeline": tables.post_timeline,
     "dump_record_quarantine": dumps.dump_record_quarantine,
     # topics
     "content_tokens": topics.content_tokens,

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.operators.merge import KeyedPostTable, as_delivery
+from postlens.operators.merge import KeyedPostTable, as_delivery, merge_deliveries
 from postlens.plans.output import write_by_day
 from postlens.schema import DUMP_RECORD_COLUMNS, POST_COLUMNS
-from postlens.session import new_output_dir
+from postlens.session import checkpointed, new_output_dir
 from postlens.sources.dump_files import DumpParse, parse_dump_lines, split_lines_read, validate_headers
 from postlens.sources.tables import read_dump_lines, read_tweets
 
@@ -62,6 +62,17 @@ def tweet_upsert_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read()
 
 
+def keyed_merge_rerun(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The post table after the same delivery was merged into it twice, as
+    when a finished job is started again: the second merge changes nothing."""
+    base = out_dir or new_output_dir(spark, "post_merge")
+    delivered = parse_dump_lines(read_dump_lines(spark, data_dir)).good().drop("file_name")
+    delivery = checkpointed(as_delivery(delivered, "dump"))
+    table = KeyedPostTable(spark, f"{base}/posts")
+    table.merge(as_delivery(read_tweets(spark, data_dir), "tweets"))
+    return merge_deliveries(table, [delivery, delivery])
+
+
 def dump_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken records of delivered dump files, with file, first line, reason
     and raw text, for operators of the ingest to inspect or repair."""

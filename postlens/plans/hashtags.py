@@ -86,6 +86,11 @@ def hashtag_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.hashtag_daily_trend(read_tweets(spark, data_dir), 15, 5, 2020)
 
 
+def hashtag_trend_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-day trends of the 15 top global tags side by side, one row per day."""
+    return H.compare_hashtag_trends(read_tweets(spark, data_dir), 15, 5, 2020)
+
+
 def user_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three favourite text tags of each of the 100 most active authors."""
     tweets = read_tweets(spark, data_dir)
