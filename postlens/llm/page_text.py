@@ -56,6 +56,13 @@ BOILERPLATE_NAMES = frozenset(
     "toolbar widget".split()
 )
 
+#: Beside a boilerplate name these tell how the page is laid out (has-sidebar,
+#: comment-open), not what the element is.
+STATE_WORDS = frozenset("has have with without no open opened closed enabled disabled active".split())
+
+#: Elements that hold the article whatever their names say.
+UNNAMED_TAGS = ARTICLE_TAGS | {"html", "body"}
+
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 _MARKUP = re.compile(
@@ -76,7 +83,8 @@ class Block(NamedTuple):
 
 def _marks_boilerplate(attributes: str) -> bool:
     names = " ".join(next(filter(None, m.groups()), "") for m in _NAMED.finditer(attributes)).lower()
-    return not BOILERPLATE_NAMES.isdisjoint(_NAME_WORD.findall(names))
+    words = (_NAME_WORD.findall(name) for name in names.split())
+    return any(not BOILERPLATE_NAMES.isdisjoint(own) and STATE_WORDS.isdisjoint(own) for own in words)
 
 
 def page_blocks(source: str) -> list[Block]:
@@ -110,7 +118,7 @@ def page_blocks(source: str) -> list[Block]:
             pieces.append(" ")
         if name in BLOCK_TAGS or name in BOILERPLATE_TAGS:
             close_block()
-        named = not closing and bool(markup[4]) and name not in _VOID and _marks_boilerplate(markup[4])
+        named = not closing and bool(markup[4]) and name not in _VOID | UNNAMED_TAGS and _marks_boilerplate(markup[4])
         if named and name not in BLOCK_TAGS:
             close_block()
         if name in _VOID or name in ("p", "html", "body") and not named:
