@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from postlens.llm.byte_windows import remove_repeated_byte_windows
 from postlens.llm.decontamination import benchmark_leaks
 from postlens.llm.exact_duplicates import judge_copies
+from postlens.llm.filter_audit import audit_filters
 from postlens.llm.language_id import language_of, learn_languages
+from postlens.llm.line_duplicates import remove_repeated_lines
 from postlens.llm.near_duplicates import near_copy_classes
 from postlens.llm.page_text import extract_main_text
 from postlens.llm.secret_scan import scan_secrets
 from postlens.llm.source_mixing import mixing_plan
 from postlens.llm.url_filter import judge_urls
+from postlens.llm.whitening import fit_whitening, usable_vectors, whiten
 from postlens.llm.word_windows import remove_repeated_word_windows
 from postlens.sources.tables import read_table
 
@@ -88,3 +91,20 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, and which."""
     return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its lines an earlier document has."""
+    kept = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("kept_text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the leading principal components, with variance 1 each."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
+    return whiten(vectors, fit_whitening(vectors))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes in every order, by language."""
+    return audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

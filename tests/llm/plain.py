@@ -7,6 +7,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
+from collections import Counter
+from itertools import permutations
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -81,3 +84,49 @@ def base_secrets(text: str | None) -> tuple[int, int, int, str]:
     names = ("assign", "access", "hex")
     spans = sorted((start, kind, stop) for kind, own in enumerate(found) for start, stop in own)
     return *map(len, found), sha256(",".join(f"{names[kind]}:{start}:{stop}" for start, kind, stop in spans))
+
+
+def repeated_lines(docs: list[tuple], min_chars: int = 10) -> dict:
+    """``doc_id -> (lines, dropped, hash of the rest)``."""
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    first: dict[str, int | None] = {}
+    out = {}
+    for i, text in sorted(docs, key=lambda d: id_key(d[0])):
+        lines = (text or "").split("\n")
+        keys = [line.strip(" \t\n\x0b\f\r").translate(lower) for line in lines]
+        kept = [line for line, key in zip(lines, keys) if len(key) < min_chars or first.setdefault(key, i) == i]
+        out[i] = (len(lines), len(lines) - len(kept), sha256("\n".join(kept)))
+    return out
+
+
+def filter_audit(docs: list[tuple], labels: dict) -> set[tuple]:
+    """Rows of the audit from ``(doc_id, text, lang)`` and ``doc_id -> (quality, toxic)``,
+    by applying the filters one after the other."""
+    texts: dict[str, int] = {}
+    failing = {}
+    for i, text, _ in sorted(docs, key=lambda d: d[0]):
+        text = text or ""
+        words = WORD.findall(text)
+        failing[i] = {
+            "A": len(words) < 200,
+            "B": 100 * len(set(words)) < 50 * len(words),
+            "C": 100 * len(re.findall("[A-Z]", text)) > 3 * len(text),
+            "D": bool(re.search("[#$%&*|]", text)),
+            "E": texts.setdefault(text, i) != i,
+        }
+    out = set()
+    for part in {lang or "" for _, _, lang in docs}:
+        ids = [i for i, _, lang in docs if (lang or "") == part]
+        rows, removed_by = [], Counter()
+        for order in map("".join, permutations("ABCDE")):
+            left = set(ids)
+            for step, f in enumerate(order, 1):
+                fails = {i for i in ids if failing[i][f]}
+                gone = left & fails
+                left -= gone
+                removed_by[f] += len(gone)
+                alone = sum(all(failing[i][g] == (g == f) for g in "ABCDE") for i in ids)
+                marked = [sum(labels.get(i, (0, 0))[k] == 1 for i in gone) for k in (0, 1)]
+                rows.append((part, order, step, len(left), len(gone), len(fails - gone), alone, *marked))
+        out |= {(*row, removed_by[row[1][row[2] - 1]]) for row in rows}
+    return out
