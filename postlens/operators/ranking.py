@@ -74,6 +74,24 @@ def with_consecutive_index(
     )
 
 
+def with_running_total(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over this and all earlier rows in a
+    total ``order``.
+
+    As in :func:`with_consecutive_index`, rows are range-partitioned; each
+    partition is summed on its own and then raised by the total of those
+    before it.
+    """
+    sorted_rows = checkpointed(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sorted_rows.groupBy("_part").agg(F.sum(value).alias("_total"))
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # One row per partition of the sorted data: bounded by the partition count.
+    summed = sorted_rows.withColumn(name, F.sum(value).over(inside)).join(F.broadcast(offsets), "_part")
+    return summed.withColumn(name, F.col(name) + F.col("_offset")).drop("_part", "_offset")
+
+
 def semi_join_small(df: DataFrame, small: DataFrame, key: str) -> DataFrame:
     """Keep rows of ``df`` whose ``key`` occurs in ``small``, a list of bounded
     size (a top-k result); it is broadcast, so ``df`` is not shuffled.  NULL

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.plans import approx, dumps, hashtags, quality, tables, topics, trends, users
+from postlens.plans import approx, dumps, hashtags, quality, replies, tables, topics, trends, users
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,12 +38,16 @@ JOBS: dict[str, Job] = {
     "trend_comparison": trends.trend_comparison,
     "delivery_trend_revision": trends.delivery_trend_revision,
     "weekly_volume": trends.weekly_volume,
+    "active_authors_trend": trends.active_authors_trend,
     # users
     "user_stats": users.user_stats,
     "user_daily_activity": users.user_daily_activity,
     "top_active_users": users.top_active_users,
     "top_follower_growth": users.top_follower_growth,
     "active_and_growing_users": users.active_and_growing_users,
+    "activity_growth_correlation": users.activity_growth_correlation,
+    "follower_changes": users.follower_changes,
+    "reply_conversations": replies.reply_conversations,
     # quality
     "quality_audit": quality.quality_audit,
     "audit_per_day": quality.audit_per_day,
@@ -57,6 +61,8 @@ JOBS: dict[str, Job] = {
     "language_top_countries": quality.language_top_countries,
     "language_top_places": quality.language_top_places,
     "late_row_report": quality.late_row_report,
+    "audit_by_level": quality.audit_by_level,
+    "country_post_samples": quality.country_post_samples,
     # tables
     "csv_table_export": tables.csv_table_export,
     "exact_duplicate_removal": tables.exact_duplicate_removal,
@@ -74,6 +80,7 @@ JOBS: dict[str, Job] = {
     "keyed_merge_rerun": dumps.keyed_merge_rerun,
     "post_timeline": tables.post_timeline,
     "dump_record_quarantine": dumps.dump_record_quarantine,
+    "delivery_changes": dumps.delivery_changes,
     # topics
     "content_tokens": topics.content_tokens,
     "vocabulary": topics.vocabulary,
@@ -82,6 +89,7 @@ JOBS: dict[str, Job] = {
     "term_counts": topics.term_counts,
     "topics_online_sweep": topics.topics_online_sweep,
     "topics_em_sweep": topics.topics_em_sweep,
+    "topic_sweep_comparison": topics.topic_sweep_comparison,
     "topic_terms_table": topics.topic_terms_table,
     "topics_by_country": topics.topics_by_country,
     "topic_document_mix": topics.topic_document_mix,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.operators.changes import delivery_changes as compare_delivery
 from postlens.operators.merge import KeyedPostTable, as_delivery, merge_deliveries
 from postlens.plans.output import write_by_day
 from postlens.schema import DUMP_RECORD_COLUMNS, POST_COLUMNS
@@ -77,3 +78,9 @@ def dump_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Broken records of delivered dump files, with file, first line, reason
     and raw text, for operators of the ingest to inspect or repair."""
     return parse_dump_lines(read_dump_lines(spark, data_dir)).quarantine()
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivered posts are new, which changed and in which columns, to
+    look at before they are merged."""
+    return compare_delivery(read_tweets(spark, data_dir), parse_dump_lines(read_dump_lines(spark, data_dir)).good())
