@@ -21,12 +21,17 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(id_order(id_col).alias("ord"), F.hash(text).alias("ver"), text.alias("text"))
 
 
-def original_id(order: str = "ord") -> Column:
-    return F.when(F.col(order) != F.lit(NULL_ID), F.col(order))
+def fingerprint(text: Column) -> Column:
+    """128 bits that tell texts apart."""
+    return F.unhex(F.md5(text))
+
 
+def document_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """What tells documents apart when ids are NULL or repeated: 128 bits of
+    id and text.  Only rows that repeat both share it."""
+    number = F.coalesce(F.col(f"`{id_col}`").cast("long").cast("string"), F.lit(""))
+    return fingerprint(F.concat(number, F.lit("\n"), F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))
 
-def rows_with_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi", id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is in (``left_semi``) or not in
-    (``left_anti``) the first column of ``ids``; NULL ids match each other."""
-    wanted = ids.select(id_order(ids.columns[0]).alias("_wanted_id"))
-    return docs.join(wanted, id_order(id_col) == F.col("_wanted_id"), how)
+
+def original_id(order: str = "ord") -> Column:
+    return F.when(F.col(order) != F.lit(NULL_ID), F.col(order))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.documents import id_order
+from postlens.llm.documents import fingerprint, id_order
 
 FILTERS = "ABCDE"
 ORDERS = ["".join(p) for p in permutations(FILTERS)]
@@ -53,7 +53,7 @@ def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
-        id_order("doc_id").alias("ord"), F.coalesce("lang", F.lit("")).alias("part"), F.unhex(F.md5(text)).alias("body"), text_failures(text).alias("failed")
+        id_order("doc_id").alias("ord"), F.coalesce("lang", F.lit("")).alias("part"), fingerprint(text).alias("body"), text_failures(text).alias("failed")
     )
     marks = labels.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("ord")).agg(
         F.max(F.coalesce(F.col("quality") == 1, F.lit(False))).alias("good"), F.max(F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("toxic")

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.documents import id_order, original_id
+from postlens.llm.documents import fingerprint, id_order, original_id
 from postlens.session import new_output_dir
 
 #: Shorter lines, such as list marks and headings, are never removed.
@@ -31,11 +31,6 @@ FAN_IN = 3
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def fingerprint(text: Column) -> Column:
-    """128 bits that tell texts apart."""
-    return F.unhex(F.md5(text))
-
-
 def line_key(line: Column) -> Column:
     """What makes two lines equal: the line without white space at its ends,
     A to Z in lower case."""

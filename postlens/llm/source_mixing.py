@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.llm.documents import NULL_ID, id_order
+from postlens.llm.documents import NULL_ID, document_key, fingerprint, id_order
 from postlens.session import new_output_dir
 
 #: Weights of the sources in code-point order, repeated as needed.
@@ -74,8 +74,10 @@ def mixing_plan(
     budget: float = BUDGET,
     max_repeats: float = MAX_REPEATS,
     seed: int = 17,
+    keep: Sequence[Column] = (),
 ) -> DataFrame:
-    """``doc_id, source, size, source_size, target, copies, taken`` per row.
+    """``doc_id, source, size, source_size, target, copies, taken`` per row,
+    and the columns in ``keep``.
 
     ``copies`` is how often the mix takes the document and ``taken`` the words
     that makes.  A NULL source is a source, after all others; NULL text has no
@@ -83,8 +85,9 @@ def mixing_plan(
     and seed give the same plan.
     """
     rows = docs.select(
-        id_order(id_col).alias("ord"), F.col(f"`{source_col}`").alias("source"), word_count(F.col(f"`{text_col}`")).alias("size")
+        id_order(id_col).alias("ord"), F.col(f"`{source_col}`").alias("source"), word_count(F.col(f"`{text_col}`")).alias("size"), *keep
     )
+    kept = rows.columns[3:]
     spark, path = docs.sparkSession, new_output_dir(docs.sparkSession, "mixing-order")
     # One global order; a row's place is its number within its task plus the rows of the source in earlier tasks.
     order = ["source", "size", "ord"]
@@ -108,17 +111,20 @@ def mixing_plan(
     copies = F.floor((rank + 1) * expected + offset) - F.floor(rank * expected + offset)
     return counted.withColumn("copies", copies).select(
         F.when(F.col("ord") != NULL_ID, F.col("ord")).alias("doc_id"),
-        "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
+        "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *kept,
     )
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as its plan says, with
-    all its columns.  Rows repeating an id share one plan: the most copies
-    that any of them got."""
-    plan = mixing_plan(docs, id_col, text_col, source_col, **options).where("copies > 0")
-    copies = plan.groupBy(id_order("doc_id").alias("_ord")).agg(F.max("copies").alias("_copies"))
-    rows = docs.withColumn("_ord", id_order(id_col)).join(copies, "_ord")
-    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
-        *(f"`{c}`" for c in docs.columns)
-    )
+    all its columns.  Rows equal in id, text and source share the copies that
+    they got together, rounded at random."""
+    source = F.coalesce(F.concat(F.lit("="), F.col(f"`{source_col}`").cast("string")), F.lit(""))
+    key = fingerprint(F.concat(document_key(id_col, text_col), source.cast("binary")))
+    plan = mixing_plan(docs, id_col, text_col, source_col, keep=[key.alias("row_key")], **options)
+    shares = plan.groupBy("row_key").agg((F.sum("copies") / F.count(F.lit(1))).alias("share")).where("share > 0")
+    times = F.floor(shares["share"] + F.rand(1)).cast("int")
+    # Columns are taken by the table they come from, as names may clash.
+    copies = F.explode(F.when(times > 0, F.sequence(F.lit(1), times))).alias("_copy")
+    packed = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")
+    return docs.join(shares, key == shares["row_key"]).select(packed, copies).select("row.*")
