@@ -66,7 +66,7 @@ def test_first_write_that_died_does_not_block_the_table(spark, tmp_path):
     assert _rows(table.read()) == [(i,) for i in range(5)]
 
 
-def test_interrupted_replacement_is_finished_by_the_next_use(spark, tmp_path, monkeypatch):
+def test_interrupted_replacement_is_read_and_finished_by_the_next_writer(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "t")
     schema = "id long, n long"
     KeyedTable(spark, path, ["id"], buckets=3).upsert(spark.createDataFrame([(i, 0) for i in range(9)], schema))
@@ -82,3 +82,23 @@ def test_interrupted_replacement_is_finished_by_the_next_use(spark, tmp_path, mo
     assert _rows(KeyedTable(spark, path, ["id"]).read()) == expected
     KeyedTable(spark, path, ["id"]).upsert(spark.createDataFrame([(0, 2)], schema))
     assert _rows(KeyedTable(spark, path, ["id"]).read()) == [(0, 2), *expected[1:]]
+
+
+def test_reading_during_an_upsert_sees_it_whole_and_writes_nothing(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "t"), "id long, n long"
+    KeyedTable(spark, path, ["id"], buckets=3).upsert(spark.createDataFrame([(i, 0) for i in range(9)], schema))
+    copy_over, seen = BucketedTable._copy_over, []
+
+    def files():
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/**", recursive=True) if os.path.isfile(f)}
+
+    def read_and_copy(self, staged):
+        before = files()
+        seen.append(_rows(KeyedTable(spark, path, ["id"]).read()))
+        assert files() == before
+        copy_over(self, staged)
+        seen.append(_rows(KeyedTable(spark, path, ["id"]).read()))
+
+    monkeypatch.setattr(BucketedTable, "_copy_over", read_and_copy)
+    KeyedTable(spark, path, ["id"]).upsert(spark.createDataFrame([(i, 1) for i in range(5)], schema))
+    assert seen == [[(i, int(i < 5)) for i in range(9)]] * 2
