@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Makes Spark remove the shuffle files of a query when it ends.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "postlens", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs assume: AQE on, UTC, no UI."""
@@ -64,6 +67,24 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written under the checkpoint root and read from there.
+
+    The shuffle files behind it are removed as soon as it is written, not when
+    the JVM next collects garbage, so a job of several steps never holds the
+    shuffles of more than one on disk.
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, label)
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and saved under the checkpoint root, with its
     lineage cut: later uses read the saved copy, and a lost executor costs a
