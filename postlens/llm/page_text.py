@@ -2,15 +2,20 @@
 
 First pass: blocks inside menus, page headers, footers, adverts, forms or
 reader comments are boilerplate, and so are blocks made of links.  Long blocks
-with the small words of running text, and long blocks of the page's article,
-are main text.  Second pass: short blocks, which say too little by themselves,
-take the label of the nearest decided block.
+of the page's article are main text, and so are long blocks elsewhere that read
+like running text: by their small words in the languages listed here, by their
+sentences in any other.  Second pass: short blocks, which say too little by
+themselves, take the label of the nearest decided block.
+
+Time grows in proportion to the page, broken markup included.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from bisect import bisect
+from collections import Counter
 from typing import NamedTuple
 
 import pandas as pd
@@ -24,9 +29,13 @@ SHORT_CHARS = 70
 #: A block with more of its characters in links is boilerplate.
 MAX_LINK_SHARE = 0.5
 
-#: Running text has at least this share of stop words.
+#: Running text has at least this share of stop words, or ends sentences.
 MIN_STOP_SHARE = 0.15
 
+#: Words of more characters on average: a script that puts no spaces between
+#: words, and in some languages no marks between sentences.
+UNSPACED_CHARS = 20
+
 #: Frequent small words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
     "a an and are as at be by for from in is it of on or that the this to was with "
@@ -65,11 +74,15 @@ UNNAMED_TAGS = ARTICLE_TAGS | {"html", "body"}
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# The empty groups tell a comment or script that never ends.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>\"[^\"<]*\"|'[^'<]*'|[^>])*)>",
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))"
+    r"|<(?P<hidden>script|style|noscript|template|svg)(?=[\s/>]).*?(?:</(?P=hidden)\s*>|(?P<open_hidden>\Z))"
+    r"|<[!?][^>]*>"
+    r"|<(?P<closing>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?>\"[^\"<]*\"|'[^'<]*'|[^>])*)>",
     re.S | re.I,
 )
+_SENTENCE_END = re.compile(r"[.!?\u2026\u0964\u061f\u06d4\u1362](?=[\s\"')\u00bb\u201d\u2019]|\Z)|[\u3002\uff01\uff1f]")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _NAME_WORD = re.compile(r"[a-z]+")
 
@@ -93,6 +106,7 @@ def page_blocks(source: str) -> list[Block]:
     pieces: list[str] = []
     # Open elements with what holds inside them: (name, boilerplate, article).
     open_elements: list[tuple[str, bool, bool]] = []
+    open_names: Counter[str] = Counter()
     links, link_chars, at = 0, 0, 0
 
     def close_block():
@@ -104,63 +118,81 @@ def page_blocks(source: str) -> list[Block]:
         pieces.clear()
         link_chars = 0
 
-    for markup in _MARKUP.finditer(source):
+    # Every tag that starts before the last ">" ends, so none is read twice.
+    for markup in _MARKUP.finditer(source, 0, source.rfind(">") + 1):
         text = source[at : markup.start()]
         pieces.append(text)
         link_chars += len(text) if links else 0
         at = markup.end()
-        if not markup[3]:
+        if markup["open_comment"] is not None or markup["open_hidden"] is not None:
+            at = len(source)
+        if not markup["name"]:
             continue
-        closing, name = markup[2], markup[3].lower()
+        closing, name, attributes = markup["closing"], markup["name"].lower(), markup["attributes"]
         if name == "a":
             links = 0 if closing else 1
         elif name == "br":
             pieces.append(" ")
         if name in BLOCK_TAGS or name in BOILERPLATE_TAGS:
             close_block()
-        named = not closing and bool(markup[4]) and name not in _VOID | UNNAMED_TAGS and _marks_boilerplate(markup[4])
+        named = not closing and bool(attributes) and name not in _VOID | UNNAMED_TAGS and _marks_boilerplate(attributes)
         if named and name not in BLOCK_TAGS:
             close_block()
         if name in _VOID or name in ("p", "html", "body") and not named:
             continue
         if closing:
-            depth = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name), None)
-            if depth is not None:
+            if open_names[name]:
+                depth = next(i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == name)
                 if open_elements[-1][1] != (open_elements[depth - 1][1] if depth else False):
                     close_block()
+                open_names.subtract(element[0] for element in open_elements[depth:])
                 del open_elements[depth:]
         elif name in BLOCK_TAGS or name in BOILERPLATE_TAGS or named:
             _, boilerplate, article = open_elements[-1] if open_elements else ("", False, False)
             boilerplate |= name in BOILERPLATE_TAGS or named or name == "header" and not article
             open_elements.append((name, boilerplate, article or name in ARTICLE_TAGS))
+            open_names[name] += 1
     pieces.append(source[at:])
     close_block()
     return blocks
 
 
+def reads_like_text(text: str) -> bool:
+    """Whether a long block is running text, not a list of names or numbers."""
+    words = text.lower().split()
+    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
+    return stops >= MIN_STOP_SHARE * len(words) or len(text) > UNSPACED_CHARS * len(words) or bool(_SENTENCE_END.search(text))
+
+
 def _first_label(block: Block) -> bool | None:
     if block.boilerplate or block.link_chars > MAX_LINK_SHARE * len(block.text):
         return False
     if len(block.text) < SHORT_CHARS:
         return None
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words)
-    return block.article or stops >= MIN_STOP_SHARE * len(words)
+    return block.article or reads_like_text(block.text)
+
+
+def _nearest(places: list[int], at: int) -> int:
+    """The one of the sorted ``places`` nearest to ``at``, the earlier of two."""
+    after = bisect(places, at)
+    return min(places[max(after - 1, 0) : after + 1], key=lambda place: abs(place - at))
 
 
 def main_text(source: str | None) -> str:
     """The main text of an HTML page, blocks joined by one space."""
     blocks = page_blocks(source or "")
     labels = [_first_label(b) for b in blocks]
-    # Neighbours outside the page's furniture decide about short blocks.
+    # Neighbours outside the page's furniture decide about short blocks, first those on the same side of the article's edge.
     decided = [i for i, b in enumerate(blocks) if labels[i] is not None and not b.boilerplate]
+    sides = {side: [i for i in decided if blocks[i].article == side] for side in (False, True)}
     kept = []
     for i, block in enumerate(blocks):
         label = labels[i]
         if label is None:
-            own = [j for j in decided if blocks[j].article == block.article]
-            near = min(own or decided, key=lambda j: (abs(j - i), j), default=None)
-            label = labels[near] if near is not None and own else block.article or near is None or bool(labels[near])
+            if own := sides[block.article]:
+                label = labels[_nearest(own, i)]
+            else:
+                label = block.article or not decided or labels[_nearest(decided, i)]
         if label:
             kept.append(block.text)
     return " ".join(kept)
