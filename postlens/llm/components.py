@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.session import new_output_dir
+from postlens.session import saved
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,17 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     step's links are written to the shared folder; the driver only sees
     whether every node points to a root by now.
     """
-    spark = links.sparkSession
-
-    def saved(df: DataFrame) -> DataFrame:
-        path = new_output_dir(spark, "links")
-        df.write.parquet(path)
-        return spark.read.parquet(path)
-
-    edges = saved(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root").distinct())
+    edges = saved(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node > root").distinct(), "links")
     gather = True
     while True:
-        lowest = saved(edges.groupBy("node").agg(F.min("root").alias("least"), F.count("root").alias("n")))
+        lowest = saved(edges.groupBy("node").agg(F.min("root").alias("least"), F.count("root").alias("n")), "lowest-links")
         ends = lowest.select(F.col("node").alias("root"), "least")
         if lowest.where("n > 1").isEmpty() and edges.join(ends, "root", "left_semi").isEmpty():
             return edges.union(edges.select("root", "root").distinct())
@@ -37,5 +30,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             tied = edges.join(lowest, "node").select(F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
         else:
             tied = edges.join(ends, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
-        edges = saved(tied.where("node > root").distinct())
+        edges = saved(tied.where("node > root").distinct(), "links")
         gather = not gather

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.documents import keyed_texts
 from postlens.llm.text_arrays import pieces, shared_minimiser_runs, text_bytes
-from postlens.session import new_output_dir
+from postlens.session import saved
 
 #: Turns texts (bytes end to end, offsets) into codes and their offsets.
 Encoder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -92,13 +92,6 @@ def mark_batches(marks: Iterator[tuple[int, int, int, int]], size: int = 50_000)
         yield packed(rows)
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """``df`` saved in the shared folder, which also frees the shuffles behind it."""
-    path = new_output_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def marked_texts(
     docs: DataFrame, id_col: str, text_col: str, encode: Encoder, window: int, seed: int, cut, match
 ) -> DataFrame:
@@ -110,9 +103,9 @@ def marked_texts(
     MARKS.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    runs = written(texts.mapInArrow(_runs(encode, window, seed), RUNS), "window-runs")
+    runs = saved(texts.mapInArrow(_runs(encode, window, seed), RUNS), "window-runs")
     repeated = runs.groupBy("minimiser").agg(F.sum("places").alias("n")).where("n > 1").select("minimiser")
-    by_doc = written(
+    by_doc = saved(
         runs.join(repeated, "minimiser")
         .groupBy("ord", "ver")
         .agg(F.collect_list(F.struct("minimiser", "start", "windows")).alias("runs")),
