@@ -14,11 +14,11 @@ def id_order(id_col: str) -> Column:
 
 
 def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``ord, ver, text``: the id with NULL made sortable, a hash that tells
+    """``ord, ver, text``: the id with NULL made sortable, a 64-bit hash that tells
     apart different texts under one id, and the text with NULL as empty.
     Rows that repeat both id and text are one document."""
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    return docs.select(id_order(id_col).alias("ord"), F.hash(text).alias("ver"), text.alias("text"))
+    return docs.select(id_order(id_col).alias("ord"), F.xxhash64(text).alias("ver"), text.alias("text"))
 
 
 def fingerprint(text: Column) -> Column:

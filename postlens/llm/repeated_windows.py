@@ -30,9 +30,9 @@ from postlens.session import saved
 #: Turns texts (bytes end to end, offsets) into codes and their offsets.
 Encoder = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-RUNS = "minimiser long, ord long, ver int, start int, windows int, places int"
-STRETCHES = "minimiser long, ord long, ver int, start int, stretch binary"
-MARKS = "ord long, ver int, start int, stop int"
+RUNS = "minimiser long, ord long, ver long, start int, windows int, places int"
+STRETCHES = "minimiser long, ord long, ver long, start int, stretch binary"
+MARKS = "ord long, ver long, start int, stop int"
 
 
 def _runs(encode: Encoder, window: int, seed: int):
@@ -76,7 +76,7 @@ def grouped_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int,
 
 def mark_batches(marks: Iterator[tuple[int, int, int, int]], size: int = 50_000) -> Iterator[pa.RecordBatch]:
     """``ord, ver, start, stop`` tuples as record batches."""
-    types = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
+    types = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
     names = ["ord", "ver", "start", "stop"]
 
     def packed(rows):

@@ -47,7 +47,7 @@ def _packed_runs(window: int):
                     [
                         pa.array(keys, pa.int64()),
                         pa.array([order] * len(keys), pa.int64()),
-                        pa.array([version] * len(keys), pa.int32()),
+                        pa.array([version] * len(keys), pa.int64()),
                         pa.array(starts, pa.int32()),
                         pa.array(packed, pa.binary()),
                     ],

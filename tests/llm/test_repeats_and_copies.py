@@ -67,6 +67,16 @@ def test_rows_repeating_an_id_leave_one(spark):
     assert sorted(map(tuple, drop_copies(docs).select("doc_id", "text").collect())) == [(1, "s ame"), (2, "other")]
 
 
+def test_texts_without_id_whose_32_bit_hashes_are_equal(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    numbers = spark.range(300_000)
+    long, short = (numbers.select(F.concat(F.lit(start), "id").alias(name)) for name, start in (("long", passage), ("short", "x")))
+    twins = long.join(short, F.hash("long") == F.hash("short")).first()
+    docs = spark.createDataFrame([(None, twins.long), (None, twins.short), (1, passage)], "doc_id long, text string")
+    got = {(r.doc_id, r.n_bytes, r.n_removed) for r in remove_repeated_byte_windows(docs).collect()}
+    assert got == {(None, len(twins.long), 0), (None, len(twins.short), 0), (1, len(passage), len(passage))}
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_word_windows, remove_repeated_byte_windows, judge_copies, drop_copies])
 def test_no_documents(spark, operator):
     assert operator(_frame(spark, [(1, "x")]).where("false")).collect() == []
