@@ -25,6 +25,7 @@ from postlens.functions.text import (
 from postlens.operators.ranking import semi_join_small, top_k, top_k_per_group
 from postlens.operators.trends import moving_average
 from postlens.schema import POST_COLUMNS
+from postlens.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -201,26 +202,32 @@ def hashtag_lifetimes(df: DataFrame, year: int = 2020) -> DataFrame:
     )
 
 
-def hashtag_daily_trend(df: DataFrame, k: int = 15, days: int = 5, year: int = 2020) -> DataFrame:
-    """Trailing ``days``-day mean of daily occurrences of the top ``k`` global tags.
+def _top_tags_by_day(df: DataFrame, k: int, year: int) -> tuple[DataFrame, DataFrame]:
+    """The top ``k`` global tags, and their occurrences on each day of ``year``.
 
-    The top list (k rows) is broadcast into a semi-join, so the occurrences
-    are filtered where they are produced.
+    Rows are tokenised once: occurrences are counted by tag and day (NULL for
+    rows without a valid day of ``year``) and saved, and both answers come
+    from these counts.
     """
-    top = top_hashtags(df, "global", k)
-    rows = df.where(in_year("created_at", year) & has_valid_day("created_at")).withColumn(
-        "day", post_day(F.col("created_at"))
-    )
-    occ = semi_join_small(tag_occurrences(rows, VARIANTS["global"], "day"), top, "hashtag")
-    daily = occ.groupBy("hashtag", "day").agg(F.count(F.lit(1)).alias("n"))
+    dated = in_year("created_at", year) & has_valid_day("created_at")
+    rows = df.withColumn("day", F.when(dated, post_day(F.col("created_at"))))
+    counts = checkpointed(tag_counts(rows, VARIANTS["global"], "day"))
+    top = top_k(counts.groupBy("hashtag").agg(F.sum("n").alias("n")), _ranking("hashtag"), k)
+    return top, semi_join_small(counts.where(F.col("day").isNotNull()), top, "hashtag")
+
+
+def hashtag_daily_trend(df: DataFrame, k: int = 15, days: int = 5, year: int = 2020) -> DataFrame:
+    """Trailing ``days``-day mean of daily occurrences of the top ``k`` global tags."""
+    _, daily = _top_tags_by_day(df, k, year)
     return moving_average(daily, ["hashtag"], days)
 
 
 def compare_hashtag_trends(df: DataFrame, k: int = 15, days: int = 5, year: int = 2020) -> DataFrame:
     """The trends of the ``k`` top tags side by side: ``day, hashtags, tag_1,
     tag_2, ...`` in rank order, NULL where a tag has no value."""
-    top = [r["hashtag"] for r in top_hashtags(df, "global", k).collect()]
-    trend = hashtag_daily_trend(df, k, days, year)
+    ranking, daily = _top_tags_by_day(df, k, year)
+    top = [r["hashtag"] for r in ranking.collect()]
+    trend = moving_average(daily, ["hashtag"], days)
     values = [F.max(F.when(F.col("hashtag") == tag, F.col("moving_avg"))) for tag in top]
     values += [F.max(F.lit(None).cast("double"))] * (k - len(top))
     ranked = F.array(*map(F.lit, top)).cast("array<string>").alias("hashtags")

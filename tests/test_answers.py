@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from postlens.functions.numbers import integer_or_null, lenient_int
-from postlens.operators.hashtags import user_top_hashtags
+from postlens.operators.hashtags import compare_hashtag_trends, user_top_hashtags
 from postlens.schema import TWEET_COLUMNS, TWEET_SCHEMA
 from postlens.sources.dump_files import parse_dump_lines
 
@@ -29,6 +29,20 @@ def test_posts_without_author_are_one_author(spark):
     assert got == [("7", 1, "#c", 1), (None, 1, "#a", 3), (None, 2, "#b", 2)]
 
 
+def test_hashtag_trends_side_by_side(spark):
+    posts = _posts(
+        spark,
+        {"text": "#A, #a #b"},
+        {"text": "#a", "created_at": "2020-04-03T01:00:00Z"},
+        {"text": "#b #b #b #b", "created_at": "2019-04-03T01:00:00Z"},
+        {"text": "#c #c #c", "created_at": None},
+        {"text": "#d", "created_at": "2020-04-31T01:00:00Z"},
+    )
+    got = {r.day.day: (r.hashtags, r.tag_1, r.tag_2, r.tag_3) for r in compare_hashtag_trends(posts, 3).collect()}
+    means = {1: (1.0, 2.0), 2: (1.0, 2.0), 3: (1.0, 1.5), 4: (1.0, 1.5), 5: (1.0, 1.5), 6: (None, 1.0), 7: (None, 1.0)}
+    assert got == {day: (["#b", "#a", "#c"], *both, None) for day, both in means.items()}
+
+
 def test_complete_records_of_any_length_are_good(spark):
     header = ",".join(c for c in TWEET_COLUMNS if c != "dump_date")
     lines = [header, '1,2,,,"long', *["x"] * 10_001, 'end"' + "," * 13, '3,4,,,"open', *["y"] * 5]
