@@ -31,6 +31,9 @@ UNDETERMINED = "und"
 #: Code points counted at once.
 BLOCK = 1 << 20
 
+#: Languages whose codes a task counts side by side, at 17 MB each.
+COUNTED_LANGUAGES = 16
+
 _items = np.random.default_rng(11).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
 _LETTER = {}
 
@@ -80,40 +83,60 @@ def code_blocks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarra
         yield np.concatenate(owners), np.concatenate(codes)
 
 
-def _profile_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count three-letter codes by language, over all rows of a task."""
-    totals: dict[str, np.ndarray] = {}
+def _bundled(counts: np.ndarray) -> np.ndarray:
+    """The sum of the vectors of all counted codes; whole numbers, so exact."""
+    present = np.flatnonzero(counts)
+    total = np.zeros(DIMENSIONS)
+    for at in range(0, len(present), 8192):
+        codes = present[at : at + 8192]
+        total += counts[codes].astype(np.float64) @ code_vectors(codes)
+    return total
+
+
+def language_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One vector per language, summed over all rows of a task.
+
+    Codes are counted first, as a count is cheaper than a vector.  At most
+    ``COUNTED_LANGUAGES`` tables of counts are held; then they become vectors.
+    """
+    counts: dict[str, np.ndarray] = {}
+    sums: dict[str, np.ndarray] = {}
+
+    def bundle():
+        for language, counted in counts.items():
+            sums[language] = sums.get(language, 0) + _bundled(counted)
+        counts.clear()
+
     for batch in batches:
         column = batch.column("lang").dictionary_encode()
         languages, of = column.dictionary.to_pylist(), column.indices.to_numpy()
         for owners, codes in code_blocks(batch.column("text").to_pylist()):
-            for i, language in enumerate(languages):
-                counts = np.bincount(codes[of[owners] == i], minlength=SYMBOLS**3)
-                totals[language] = totals.get(language, 0) + counts
-    for language, counts in totals.items():
-        codes = np.flatnonzero(counts)
+            spoken = of[owners]
+            for i in np.unique(spoken).tolist():
+                if languages[i] not in counts and len(counts) == COUNTED_LANGUAGES:
+                    bundle()
+                found = np.bincount(codes[spoken == i], minlength=SYMBOLS**3)
+                counts[languages[i]] = counts.get(languages[i], 0) + found
+    bundle()
+    for language, total in sums.items():
         yield pa.RecordBatch.from_arrays(
-            [pa.array([language] * len(codes), pa.string()), pa.array(codes.astype(np.int32)), pa.array(counts[codes])],
-            names=["lang", "code", "n"],
+            [pa.array([language] * DIMENSIONS, pa.string()), pa.array(np.arange(DIMENSIONS, dtype=np.int32)), pa.array(total)],
+            names=["lang", "dimension", "value"],
         )
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """A unit vector per language from every labelled text.
 
-    The driver receives counts per language and three-letter code, at most
-    two million for a language however many texts there are.
+    The texts are summed up in the tasks; the driver receives ``DIMENSIONS``
+    numbers per language, however many texts there are.
     """
     texts = labelled.select(F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text")).dropna()
-    counts = (
-        texts.mapInArrow(_profile_counts, "lang string, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
-    )
+    parts = texts.mapInArrow(language_sums, "lang string, dimension int, value double")
+    sums = parts.groupBy("lang", "dimension").agg(F.sum("value").alias("value")).toPandas()
     profiles = {}
-    for language, rows in counts.groupby("lang"):
-        total = np.zeros(DIMENSIONS)
-        for at in range(0, len(rows), 8192):
-            part = rows.iloc[at : at + 8192]
-            total += part["n"].to_numpy(np.float64) @ code_vectors(part["code"].to_numpy())
+    for language, rows in sums.groupby("lang"):
+        total = rows.sort_values("dimension")["value"].to_numpy()
         if total.any():
             profiles[str(language)] = (total / np.linalg.norm(total)).astype(np.float32)
     return profiles

@@ -1,8 +1,8 @@
 """Judging pages by their address: site rules first, then a weighted vocabulary.
 
 An Aho-Corasick automaton finds the vocabulary's terms in host and path.  A
-term counts where it stands alone, not inside a longer word.  One strict term
-rejects a page; soft terms, which also occur in harmless addresses, reject it
+term counts where it stands alone; some also count as part of a site's name.
+One strict term rejects a page; soft terms, which also occur in harmless addresses, reject it
 when several different ones meet.
 """
 
@@ -34,13 +34,17 @@ RULES = (
     Rule("net", "/fr/", "block"),
 )
 
-#: Terms of gambling, adult and drug-selling sites.
-STRICT_TERMS = ("casino", "gambling", "jackpot", "poker", "porn", "sex", "viagra", "xxx")
+#: Terms of gambling, adult and drug-selling sites that site names also join
+#: with other words (``bestcasino``, ``pokerroom``).
+NAME_TERMS = ("blackjack", "casino", "gambling", "jackpot", "poker", "porn", "sportsbook", "viagra")
 
-#: Terms of advertising and selling that need company.
+#: Terms of such sites that other words contain by chance.
+STRICT_TERMS = ("cialis", "hentai", "roulette", "sex", "xxx")
+
+#: Terms of advertising and selling that need company; a plural is the same term.
 SOFT_TERMS = (
-    "ad", "ads", "bet", "bets", "bonus", "buy", "cheap", "click", "deal", "deals", "discount", "free",
-    "loan", "loans", "offer", "pills", "prize", "promo", "slots", "spin", "track", "tracker", "win", "winner",
+    "ad", "adult", "bet", "bonus", "buy", "cheap", "click", "deal", "discount", "escort", "free", "loan", "nude",
+    "offer", "payday", "pill", "prize", "promo", "slot", "spin", "tracker", "win", "winner",
 )
 
 #: Different soft terms that reject a page.
@@ -62,21 +66,31 @@ def path_of(url: Column) -> Column:
 
 
 def vocabulary_rejects(
-    strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS, soft_limit: int = SOFT_LIMIT
+    names: Sequence[str] = NAME_TERMS,
+    strict: Sequence[str] = STRICT_TERMS,
+    soft: Sequence[str] = SOFT_TERMS,
+    soft_limit: int = SOFT_LIMIT,
 ):
-    """A function that tells whether an address is rejected by its terms."""
+    """A function that tells whether a host and path are rejected by their terms.
+
+    A term stands alone, or has a plural s.  In the host, terms of ``names``
+    may also begin or end a longer word.
+    """
     automaton = ahocorasick.Automaton()
-    for weight, terms in ((1, soft), (soft_limit, strict)):
+    for weight, joined, terms in ((1, False, soft), (soft_limit, False, strict), (soft_limit, True, names)):
         for term in terms:
-            automaton.add_word(term, (term, weight))
+            automaton.add_word(term, (term, weight, joined))
     automaton.make_automaton()
 
-    def rejects(address: str) -> bool:
-        address = address.lower()
+    def rejects(host: str, path: str) -> bool:
+        # A space on both sides spares the tests for the ends.
+        address = f" {host}{path}  ".lower()
         found = {}
-        for end, (term, weight) in automaton.iter(address):
-            before, after = end - len(term), end + 1
-            if not (before >= 0 and address[before].isalpha()) and not (after < len(address) and address[after].isalpha()):
+        for last, (term, weight, joined) in automaton.iter(address):
+            before, after = address[last - len(term)], address[last + 1 : last + 3]
+            begins = not before.isalpha()
+            ends = not after[0].isalpha() or (after[0] == "s" and not after[1].isalpha())
+            if (begins and ends) or (joined and last <= len(host) and (begins or ends)):
                 found[term] = weight
         return sum(found.values()) >= soft_limit
 
@@ -92,8 +106,8 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
 
     @F.pandas_udf("boolean")
-    def rejected(address: pd.Series) -> pd.Series:
-        return address.map(vocabulary_rejects()).astype(bool)
+    def rejected(hosts: pd.Series, paths: pd.Series) -> pd.Series:
+        return pd.Series(list(map(vocabulary_rejects(), hosts, paths)), dtype=bool)
 
     url = F.col(f"`{url_col}`")
     parts = pages.select(F.col(f"`{id_col}`").alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path"))
@@ -104,7 +118,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
         )
         for r in sorted(rules, key=lambda r: -len(r.host + r.path))
     ]
-    judged = parts.withColumn("fit", F.coalesce(*fits)).withColumn("rejected", rejected(F.concat("host", "path")))
+    judged = parts.withColumn("fit", F.coalesce(*fits)).withColumn("rejected", rejected("host", "path"))
     return judged.select(
         "page_id", "host", "path", "fit.rule",
         F.coalesce("fit.verdict", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"),
