@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from postlens.llm.documents import original_id
-from postlens.llm.repeated_windows import covered, grouped_stretches, mark_batches, marked_texts
+from postlens.llm.repeated_windows import covered, first_copies, grouped_stretches, mark_batches, marked_texts
 from postlens.llm.text_arrays import byte_codes, text_bytes
 
 #: Bytes in a string that counts as repeated.
@@ -210,7 +210,8 @@ def remove_repeated_byte_windows(
     others; rows repeating an id do not remove bytes from each other at equal
     starts; other columns are ignored.
     """
-    marked = marked_texts(docs, id_col, text_col, _codes, window, min(seed, window), _cut_runs(window), _matcher(window))
+    cut = first_copies(_cut_runs(window), len, within_documents=True)
+    marked = marked_texts(docs, id_col, text_col, _codes, window, min(seed, window), cut, _matcher(window))
     judged = marked.select("ord", "text", "marks").mapInArrow(
         _without_marked,
         "ord long, n_bytes long, n_removed long, removed array<struct<start: long, stop: long>>, kept_sha256 string",

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from postlens.llm.documents import original_id
-from postlens.llm.repeated_windows import covered, grouped_stretches, mark_batches, marked_texts
+from postlens.llm.repeated_windows import covered, first_copies, grouped_stretches, mark_batches, marked_texts
 from postlens.llm.text_arrays import byte_codes, stretch_hashes, text_bytes, word_bounds
 
 #: Words in a window.
@@ -127,9 +127,8 @@ def remove_repeated_word_windows(
     repeating an id never remove words from each other; other columns are
     ignored.
     """
-    marked = marked_texts(
-        docs, id_col, text_col, _word_codes, window, min(seed, window), _packed_runs(window), _matcher(window)
-    )
+    cut = first_copies(_packed_runs(window), lambda packed: packed.count(b" ") + 1, within_documents=False)
+    marked = marked_texts(docs, id_col, text_col, _word_codes, window, min(seed, window), cut, _matcher(window))
     kept = marked.select("ord", "text", "marks").mapInArrow(
         _without_marked, "ord long, n_words long, n_removed long, kept_text string"
     )

@@ -2,11 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.llm import repeated_windows
 from postlens.llm.byte_windows import earlier_starts, remove_repeated_byte_windows
 from postlens.llm.exact_duplicates import drop_copies, judge_copies
+from postlens.llm.repeated_windows import first_copies
 from postlens.llm.word_windows import remove_repeated_word_windows
 
 from . import plain
@@ -77,6 +80,22 @@ def test_texts_without_id_whose_32_bit_hashes_are_equal(spark):
     assert got == {(None, len(twins.long), 0), (None, len(twins.short), 0), (1, len(passage), len(passage))}
 
 
+@pytest.mark.parametrize("remembered", [1, 1 << 20])
+def test_a_passage_in_many_documents_leaves_a_task_once(monkeypatch, remembered):
+    monkeypatch.setattr(repeated_windows, "SEEN_BYTES", remembered)
+    rows = [(7, order, 0, start, b"same") for order in range(50) for start in (3, 9)] + [(8, 60, 0, 0, b"other")]
+    columns = ["minimiser", "ord", "ver", "start", "stretch"]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(columns, r)) for r in rows[i : i + 30]]) for i in range(0, 101, 30)]
+    batches = [b.set_column(3, "start", b["start"].cast(pa.int32())) for b in batches]
+    for within, travelling in ((True, {(0, 3), (60, 0)}), (False, {(0, 3), (0, 9), (60, 0)})):
+        got = [r for b in first_copies(lambda given: given, len, within)(iter(batches)) for r in b.to_pylist()]
+        assert [(r["ord"], r["start"]) for r in got] == [r[1:4:2] for r in rows]
+        assert all((r["stop"] is None) == (r["stretch"] is not None) for r in got)
+        assert all(r["stop"] == r["start"] + 4 for r in got if r["stop"])
+        travelled = {(r["ord"], r["start"]) for r in got if r["stretch"]}
+        assert travelled == travelling if remembered > 1 else travelled >= travelling
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_word_windows, remove_repeated_byte_windows, judge_copies, drop_copies])
 def test_no_documents(spark, operator):
     assert operator(_frame(spark, [(1, "x")]).where("false")).collect() == []
