@@ -151,10 +151,22 @@ def _marks(groups: list[list[tuple]], window: int) -> Iterator[tuple[int, int, i
                 yield order, version, start + a, start + b + window - 1
 
 
+def _all_copies(rows: list[tuple], window: int) -> bool:
+    """Whether the rows hold one stretch only, in which no string repeats."""
+    stretch = rows[0][-1]
+    n = len(stretch) - window + 1
+    return all(r[-1] == stretch for r in rows) and len({stretch[i : i + window] for i in range(n)}) == n
+
+
 def _matcher(window: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int, int]]:
         groups, size = [], 0
         for _, rows in grouped_stretches(batches):
+            if _all_copies(rows, window):
+                # Nothing to look up: all but the first are repeated as a whole.
+                first = (rows[0][0], rows[0][2])
+                yield from ((o, v, start, start + len(s)) for o, v, start, s in rows if first < (o, start))
+                continue
             groups.append(rows)
             size += sum(len(r[-1]) for r in rows)
             if size >= INDEX_BYTES:
