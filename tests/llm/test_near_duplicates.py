@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from postlens.llm.components import connected_components
-from postlens.llm.near_duplicates import banded_edits, drop_near_copies, edit_similarity, near_copy_classes
+from postlens.llm.near_duplicates import banded_edits, drop_near_copies, edit_similarity, near_copy_classes, pairs_across_classes, word_bag
 
 
 def _edits(a, b):
@@ -102,3 +102,16 @@ def test_one_of_each_class_stays_whatever_the_ids(spark):
     rows = [(i, " ".join(words), f"{n}{k}") for n, (i, t) in enumerate(zip([None, None, 7, 7], texts)) for k, words in enumerate((t, _replaced(rng, t, 3)))]
     kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, kept string")).collect()
     assert sorted(r.kept[0] for r in kept) == ["0", "1", "2", "3"]
+
+
+def test_copies_are_found_among_many_unlike_texts_with_the_same_kmers(spark):
+    # Rows in one bucket by a shared k-mer, cut into several blocks: all pairs of different classes count.
+    rng = random.Random(3)
+    texts = [np.array([rng.randrange(60000) for _ in range(40)], "<u2") for _ in range(1500)]
+    texts[1400] = np.append(texts[7][:-1], 5).astype("<u2")
+    rows = [(i, 40, bytearray(word_bag(t)), [*range(5)], [*range(5, 10)]) for i, t in enumerate(texts)]
+    sketches = spark.createDataFrame(rows, "row long, n_words int, bag binary, sketch array<long>, kmers array<long>")
+    none = spark.createDataFrame([], "node long, root long")
+    assert [tuple(r) for r in pairs_across_classes(sketches, none).collect()] == [(7, 1400)]
+    joined = spark.createDataFrame([(7, 7), (1400, 7)], "node long, root long")
+    assert pairs_across_classes(sketches, joined).collect() == []
