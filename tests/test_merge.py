@@ -1,10 +1,13 @@
 """Ingest and keyed merge against brute-force Python versions."""
 
 import datetime as dt
+import glob
+import os
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.operators.merge import KeyedPostTable, as_delivery
 from postlens.plans.dumps import dump_file_ingest, tweet_upsert_merge
@@ -82,6 +85,32 @@ def test_merge_is_idempotent(spark, tmp_path):
     assert len({r[0] for r in first}) == len(first)
 
 
+def _written(path):
+    return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/buckets=*/*/part-*")}
+
+
+def test_merging_a_delivery_again_writes_nothing(spark, tmp_path):
+    table = KeyedPostTable(spark, str(tmp_path / "posts"), buckets=4)
+    delivery = as_delivery(spark.read.parquet(f"{data_dir('sf0.001')}/tweets.parquet"), "tweets")
+    table.merge(delivery)
+    before = _written(tmp_path / "posts")
+    table.merge(delivery)
+    assert _written(tmp_path / "posts") == before
+
+
+def test_posts_that_are_stored_in_a_later_version_leave_their_buckets_alone(spark, tmp_path):
+    table = KeyedPostTable(spark, str(tmp_path / "posts"), buckets=8)
+    posts = as_delivery(spark.read.parquet(f"{data_dir('sf0.001')}/tweets.parquet"), "tweets")
+    table.merge(posts)
+    before, rows = _written(tmp_path / "posts"), table.read().count()
+    # Made-up deliveries: every post as it was a year earlier, one of them changed a year later.
+    changed = table.read().orderBy("status_id").limit(1).withColumn("text", F.lit("changed")).withColumn("dump_date", F.add_months("dump_date", 12))
+    table.merge(table.read().withColumn("dump_date", F.add_months("dump_date", -12)).unionByName(changed))
+    after = _written(tmp_path / "posts")
+    assert len(before.keys() - after.keys()) == 1 and len(after.keys() - before.keys()) == 1
+    assert table.read().count() == rows and table.read().where("text = 'changed'").count() == 1
+
+
 def test_ingest_lands_brute_force_good_records(spark):
     got = dump_file_ingest(spark, data_dir("sf0.01"))
     exp = _dump_rows("sf0.01")
