@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from postlens.llm.components import connected_components
-from postlens.llm.near_duplicates import banded_edits, drop_near_copies, edit_similarity, near_copy_classes, pairs_across_classes, word_bag
+from postlens.llm.near_duplicates import banded_edits, drop_near_copies, edit_similarity, near_copy_classes, near_copy_links, pairs_across_classes, text_sketches, word_bag
 
 
 def _edits(a, b):
@@ -115,3 +115,12 @@ def test_copies_are_found_among_many_unlike_texts_with_the_same_kmers(spark):
     assert [tuple(r) for r in pairs_across_classes(sketches, none).collect()] == [(7, 1400)]
     joined = spark.createDataFrame([(7, 7), (1400, 7)], "node long, root long")
     assert pairs_across_classes(sketches, joined).collect() == []
+
+
+def test_a_large_class_is_linked_once_per_text(spark):
+    rng = random.Random(6)
+    text = [f"t{j}" for j in range(100)]
+    docs = [(i, " ".join(_replaced(rng, text, 6))) for i in range(200)]
+    links = near_copy_links(text_sketches(spark.createDataFrame(docs, "doc_id long, text string")))
+    assert 199 <= links.count() < 300
+    assert {r.root for r in connected_components(links).collect()} == {links.agg({"a": "min"}).first()[0]}
