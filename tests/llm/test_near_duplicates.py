@@ -85,6 +85,16 @@ def test_copies_meet_behind_a_passage_that_unlike_texts_share(spark):
     assert _joined_pairs(spark, docs, [(10 + 2 * i, 11 + 2 * i) for i in range(60)]) == (60, 63)
 
 
+def test_copies_meet_that_share_long_runs_of_words_with_many_texts_only(spark):
+    # What a text and its copy have in common is the passage, which all texts have, and runs of three words.
+    passage, docs = [f"p{i}" for i in range(12)], []
+    for i in range(40):
+        text = passage + [f"t{i}x{j}" for j in range(28)]
+        copy = [f"new{i}x{j}" if j in (12, 16, 20, 24, 28, 32, 36, 39) else word for j, word in enumerate(text)]
+        docs += [(2 * i, text), (2 * i + 1, copy)]
+    assert _joined_pairs(spark, docs, [(2 * i, 2 * i + 1) for i in range(40)]) == (40, 40)
+
+
 @pytest.mark.parametrize(("size", "least"), [(10, 95), (20, 95), (50, 98), (200, 100)])
 def test_copies_at_the_limit_of_similarity(spark, size, least):
     rng = random.Random(9)
