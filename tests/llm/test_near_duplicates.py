@@ -134,3 +134,18 @@ def test_a_large_class_is_linked_once_per_text(spark):
     links = near_copy_links(text_sketches(spark.createDataFrame(docs, "doc_id long, text string")))
     assert 199 <= links.count() < 300
     assert {r.root for r in connected_components(links).collect()} == {links.agg({"a": "min"}).first()[0]}
+
+
+def test_a_large_group_names_pairs_enough_to_connect_its_classes(spark):
+    # 300 near copies in one bucket, half of them in two classes already, and as many texts that only share most words with them.
+    rng = random.Random(7)
+    base = [rng.randrange(1000, 60000) for _ in range(100)]
+    near = [np.array([rng.randrange(60000) if rng.random() < 0.04 else w for w in base], "<u2") for _ in range(300)]
+    unlike = [np.array(rng.sample(base[:75], 75) + [rng.randrange(60000) for _ in range(25)], "<u2") for _ in range(300)]
+    rows = [(i, 100, bytearray(word_bag(t)), bytearray(t.tobytes()), [i], [5]) for i, t in enumerate(near + unlike)]
+    sketches = spark.createDataFrame(rows, "row long, n_words int, bag binary, words binary, sketch array<long>, kmers array<long>")
+    known = spark.createDataFrame([(i, i % 2) for i in range(150)], "node long, root long")
+    pairs = pairs_across_classes(sketches, known)
+    assert pairs.count() < 300
+    joined = connected_components(pairs.union(known)).where("node < 300").collect()
+    assert len(joined) == 300 and {r.root for r in joined} == {0}
